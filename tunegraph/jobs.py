@@ -7,11 +7,17 @@ fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tunegraph.operators import analytics
+from tunegraph.operators import analytics, cleaning, ingest, quality
+from tunegraph.plans import store as graph_store
 from tunegraph.plans.graph import CatalogGraph
-from tunegraph.sources import tables
+from tunegraph.plans.load import NODE_ORDER, load_graph
+from tunegraph.session import new_work_dir
+from tunegraph.sources import landing, tables
 
 
 def catalog_graph(spark: SparkSession, data_dir: str) -> CatalogGraph:
@@ -133,3 +139,140 @@ def view_country_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_country_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.view_country_genre(catalog_graph(spark, data_dir))
+
+
+# ------------------------------------------------------------------ ingest
+def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.flatten_payload(tables.playlist_pages(spark, data_dir))
+
+
+def filter_valid_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.filter_valid_tracks(
+        tables.playlist_pages(spark, data_dir), tables.audio_features(spark, data_dir))
+
+
+def attach_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.latest_features(tables.audio_features(spark, data_dir))
+
+
+def attach_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.attach_country(
+        tables.playlist_pages(spark, data_dir), tables.country_codes(spark, data_dir))
+
+
+def build_flat_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole collection ingest, written partitioned by market with a drop report beside it.
+
+    Returns the stored rows read back. The tagged items are persisted for the two
+    writes (rows and report); lost blocks are recomputed from their lineage.
+    """
+    out_dir = out_dir or new_work_dir(spark, "flat-rows")
+    tagged = ingest.tag_items(
+        tables.playlist_pages(spark, data_dir), tables.audio_features(spark, data_dir),
+        tables.country_codes(spark, data_dir),
+    ).persist()
+    try:
+        rows = ingest.flat_rows_from_tagged(tagged)
+        rows.write.mode("error").partitionBy("country_code").parquet(os.path.join(out_dir, "rows"))
+        ingest.drop_report(tagged).write.mode("error").parquet(os.path.join(out_dir, "dropped"))
+    finally:
+        tagged.unpersist()
+    return landing.read_by_market(spark, os.path.join(out_dir, "rows"), rows.schema).select(
+        *ingest.FLAT_ROW_COLUMNS)
+
+
+def top_playlist_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.top_playlist_per_country(tables.featured_playlists(spark, data_dir))
+
+
+def dim_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.dim_countries(tables.country_codes(spark, data_dir))
+
+
+def countries_available(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.countries_available(
+        tables.country_codes(spark, data_dir), tables.playlist_tracks(spark, data_dir))
+
+
+def countries_unavailable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.countries_unavailable(
+        tables.country_codes(spark, data_dir), tables.playlist_tracks(spark, data_dir))
+
+
+def count_country_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.count_country_availability(
+        tables.country_codes(spark, data_dir), tables.playlist_tracks(spark, data_dir))
+
+
+# ------------------------------------------------------------------ cleaning
+def typed_casts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.typed_casts(tables.playlist_tracks(spark, data_dir))
+
+
+def clean_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_genres(tables.playlist_tracks(spark, data_dir))
+
+
+def clean_genres_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_genres_trimmed(tables.playlist_tracks(spark, data_dir))
+
+
+def norm_tempo(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.norm_tempo(tables.playlist_tracks(spark, data_dir))
+
+
+def norm_tempo_text_min(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.norm_tempo(tables.playlist_tracks(spark, data_dir), text_min=True)
+
+
+def drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.drop_repeated_rows(tables.playlist_tracks(spark, data_dir))
+
+
+# ------------------------------------------------------------------ quality
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = catalog_graph(spark, data_dir)
+    return quality.key_violations({name: getattr(g, attr) for name, attr in NODE_ORDER})
+
+
+def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.key_conflicts(tables.playlist_tracks(spark, data_dir))
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write loadable rows and the quarantine (index, reason) as separate tables."""
+    out_dir = out_dir or new_work_dir(spark, "quarantine")
+    clean, bad = quality.quarantine(
+        tables.playlist_tracks(spark, data_dir), tables.country_codes(spark, data_dir))
+    bad.write.mode("error").parquet(os.path.join(out_dir, "quarantine"))
+    clean.write.mode("error").parquet(os.path.join(out_dir, "loadable"))
+    return spark.read.parquet(os.path.join(out_dir, "quarantine"))
+
+
+def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_rows(tables.playlist_tracks(spark, data_dir))
+
+
+# ------------------------------------------------------------------ landing and load
+def read_landed_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the collected rows as headered CSV and read them back as all-text rows."""
+    out_dir = out_dir or new_work_dir(spark, "landed-csv")
+    landing.write_landed_csv(tables.playlist_tracks(spark, data_dir), out_dir)
+    return landing.read_landed_csv(spark, out_dir)
+
+
+def load_catalog_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and store the six node and nine edge tables; (name, rows) read from storage."""
+    out_dir = out_dir or new_work_dir(spark, "graph")
+    return load_graph(catalog_graph(spark, data_dir), out_dir)
+
+
+def read_stored_table(spark: SparkSession, store: str, name: str) -> DataFrame:
+    return graph_store.read_table(spark, store, name)
+
+
+def market_batch_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Rows and distinct batches stored under each market code of a partitioned folder."""
+    stored = spark.read.parquet(path)
+    return stored.groupBy("country_code").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("batch_id").alias("batches"))
