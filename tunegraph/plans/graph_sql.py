@@ -197,3 +197,22 @@ VIEW_COUNTRY_GENRE_SQL = GRAPH_WITH + """
 SELECT e.country_code, c.country, e.genre_name AS genre
 FROM country_genre e JOIN countries c USING (country_code)
 """
+
+# Row counts of the fifteen stored tables of a whole graph load.
+LOAD_CATALOG_GRAPH_SQL = GRAPH_WITH + """
+SELECT 'node_playlists' AS name, count(*) AS rows FROM playlists
+UNION ALL SELECT 'node_tracks', count(*) FROM tracks
+UNION ALL SELECT 'node_artists', count(*) FROM artists
+UNION ALL SELECT 'node_albums', count(*) FROM albums
+UNION ALL SELECT 'node_countries', count(*) FROM countries
+UNION ALL SELECT 'node_genres', count(*) FROM genres
+UNION ALL SELECT 'edge_performs', count(*) FROM performs
+UNION ALL SELECT 'edge_creates', count(*) FROM creates
+UNION ALL SELECT 'edge_contains', count(*) FROM contains
+UNION ALL SELECT 'edge_added_to', count(*) FROM added_to
+UNION ALL SELECT 'edge_popular_in', count(*) FROM popular_in
+UNION ALL SELECT 'edge_is_type', count(*) FROM is_type
+UNION ALL SELECT 'edge_country_tracks', count(*) FROM country_tracks
+UNION ALL SELECT 'edge_artist_playlists', count(*) FROM artist_playlists
+UNION ALL SELECT 'edge_country_genre', count(*) FROM country_genre
+"""
