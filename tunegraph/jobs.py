@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegraph.operators import analytics, cleaning, ingest, quality
+from tunegraph.operators import (
+    analytics, approx, catalog_stats, cleaning, graph_algorithms, ingest, models, pairs, quality,
+)
 from tunegraph.plans import store as graph_store
 from tunegraph.plans.graph import CatalogGraph
 from tunegraph.plans.load import NODE_ORDER, load_graph
@@ -276,3 +278,71 @@ def market_batch_summary(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.parquet(path)
     return stored.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("batch_id").alias("batches"))
+
+
+# ------------------------------------------------------------------ catalog statistics
+def popularity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.popularity_drift(tables.playlist_tracks(spark, data_dir))
+
+
+def featured_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.featured_history(tables.featured_playlists(spark, data_dir))
+
+
+def country_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.country_top_tracks(tables.playlist_tracks(spark, data_dir))
+
+
+def track_country_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.track_country_reach(tables.playlist_tracks(spark, data_dir))
+
+
+def genre_avg_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.genre_avg_stats(catalog_graph(spark, data_dir))
+
+
+def explicit_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.explicit_share_by_country(catalog_graph(spark, data_dir))
+
+
+# ------------------------------------------------------------------ estimates
+def approx_country_distinct_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_country_distinct_tracks(tables.playlist_tracks(spark, data_dir))
+
+
+def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_feature_quantiles(tables.playlist_tracks(spark, data_dir))
+
+
+def approx_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_tracks(tables.playlist_tracks(spark, data_dir))
+
+
+# ------------------------------------------------------------------ pairs
+def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pairs.genre_cooccurrence(catalog_graph(spark, data_dir))
+
+
+def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pairs.artist_collaborations(tables.playlist_pages(spark, data_dir))
+
+
+def country_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pairs.country_similarity(catalog_graph(spark, data_dir))
+
+
+# ------------------------------------------------------------------ models and graph algorithms
+def popularity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.popularity_regression(catalog_graph(spark, data_dir))
+
+
+def track_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.track_clusters(catalog_graph(spark, data_dir))
+
+
+def artist_playlist_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_algorithms.artist_playlist_components(catalog_graph(spark, data_dir).artist_playlists)
+
+
+def track_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_algorithms.track_rank(catalog_graph(spark, data_dir).added_to)
