@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,39 @@ def versions(spark: SparkSession, store: str, name: str) -> list[str]:
     return [v for v in found if path_exists(spark, os.path.join(base, v, "_SUCCESS"))]
 
 
+def batch_version(batch_id: int) -> str:
+    """Version-name prefix of the state written by stream micro-batch ``batch_id``."""
+    return f"v{batch_id:020d}"
+
+
+def version_before(spark: SparkSession, store: str, name: str, batch_id: int) -> str | None:
+    """Path of the newest finished version written by a micro-batch before ``batch_id``."""
+    prefix = batch_version(batch_id)
+    found = [v for v in versions(spark, store, name) if v < prefix]
+    return os.path.join(table_dir(store, name), found[-1]) if found else None
+
+
+def batch_done(spark: SparkSession, store: str, name: str, batch_id: int) -> bool:
+    """Whether micro-batch ``batch_id`` already finished a version of table ``name``."""
+    prefix = batch_version(batch_id)
+    return any(v.startswith(prefix) for v in versions(spark, store, name))
+
+
+def write_batch_version(df: DataFrame, store: str, name: str, batch_id: int,
+                        partition_by: str | None = None) -> str:
+    """Write micro-batch ``batch_id``'s version of a table.
+
+    A re-run of a batch after a failure writes a fresh attempt folder; an unfinished
+    attempt is never read (no ``_SUCCESS``), so nothing has to be deleted.
+    """
+    path = os.path.join(table_dir(store, name), f"{batch_version(batch_id)}-{uuid.uuid4().hex[:8]}")
+    writer = df.write.mode("error")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return path
+
+
 def latest_version_path(spark: SparkSession, store: str, name: str) -> str | None:
     found = versions(spark, store, name)
     return os.path.join(table_dir(store, name), found[-1]) if found else None
