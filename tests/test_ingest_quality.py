@@ -15,6 +15,7 @@ CASES = [
     (jobs.attach_features, I.ATTACH_FEATURES_SQL),
     (jobs.attach_country, I.ATTACH_COUNTRY_SQL),
     (jobs.build_flat_rows, I.BUILD_FLAT_ROWS_SQL),
+    (jobs.flat_row_drops, I.FLAT_ROW_DROPS_SQL),
     (jobs.top_playlist_per_country, I.TOP_PLAYLIST_PER_COUNTRY_SQL),
     (jobs.dim_countries, I.DIM_COUNTRIES_SQL),
     (jobs.countries_available, I.COUNTRIES_AVAILABLE_SQL),

@@ -183,6 +183,13 @@ def build_flat_rows(spark: SparkSession, data_dir: str, out_dir: str | None = No
         *ingest.FLAT_ROW_COLUMNS)
 
 
+def flat_row_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload items the ingest did not turn into rows, counted per reason."""
+    return ingest.drop_report(ingest.tag_items(
+        tables.playlist_pages(spark, data_dir), tables.audio_features(spark, data_dir),
+        tables.country_codes(spark, data_dir)))
+
+
 def top_playlist_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.top_playlist_per_country(tables.featured_playlists(spark, data_dir))
 

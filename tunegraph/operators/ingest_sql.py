@@ -100,3 +100,31 @@ FROM (
   SELECT country_code IN (SELECT country_code FROM playlist_tracks) AS seen FROM country_codes
 )
 """
+
+# Items of the latest pages not turned into rows, by the first reason that applies.
+FLAT_ROW_DROPS_SQL = "WITH latest_pages AS (" + """
+  SELECT DISTINCT p.* FROM playlist_pages p JOIN (
+    SELECT playlist_id, page, max(fetched_at) AS fetched_at FROM playlist_pages GROUP BY 1, 2
+  ) m USING (playlist_id, page, fetched_at)
+),""" + _ITEMS.format(pages="latest_pages") + "," + _LATEST_FEATURES + """,
+tagged AS (
+  SELECT i.country_code, i.playlist_id, f.tempo, f.track_id AS has_features,
+    c.country_code AS known, i.item.track IS NULL OR i.item.track.id IS NULL AS no_track
+  FROM items i
+  LEFT JOIN latest_features f ON f.track_id = i.item.track.id
+  LEFT JOIN country_codes c ON c.country_code = i.country_code
+),
+floors AS (
+  SELECT country_code, playlist_id, min(tempo) AS m FROM tagged
+  WHERE NOT no_track AND has_features IS NOT NULL AND known IS NOT NULL GROUP BY 1, 2
+)
+SELECT reason, count(*) AS items FROM (
+  SELECT CASE
+    WHEN t.no_track THEN 'null track'
+    WHEN t.has_features IS NULL THEN 'no features'
+    WHEN t.known IS NULL THEN 'unknown market'
+    WHEN f.m IS NULL THEN 'null group minimum'
+  END AS reason
+  FROM tagged t LEFT JOIN floors f USING (country_code, playlist_id)
+) WHERE reason IS NOT NULL GROUP BY 1
+"""
