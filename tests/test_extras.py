@@ -23,6 +23,7 @@ CASES = [
     (jobs.genre_cooccurrence, PS.GENRE_COOCCURRENCE_SQL),
     (jobs.artist_collaborations, PS.ARTIST_COLLABORATIONS_SQL),
     (jobs.country_similarity, PS.COUNTRY_SIMILARITY_SQL),
+    (jobs.playlist_overlap, PS.PLAYLIST_OVERLAP_SQL),
 ]
 
 

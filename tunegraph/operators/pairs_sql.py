@@ -39,3 +39,16 @@ SELECT na.country_code AS code_a, nb.country_code AS code_b,
 FROM norms na JOIN norms nb ON na.country_code < nb.country_code
 LEFT JOIN dots d ON d.code_a = na.country_code AND d.code_b = nb.country_code
 """
+
+PLAYLIST_OVERLAP_SQL = """
+WITH m AS (SELECT DISTINCT playlist_id, track_id FROM playlist_tracks),
+n AS (SELECT playlist_id, count(*) AS n FROM m GROUP BY 1),
+s AS (
+  SELECT a.playlist_id AS playlist_a, b.playlist_id AS playlist_b, count(*) AS shared
+  FROM m a JOIN m b ON a.track_id = b.track_id AND a.playlist_id < b.playlist_id
+  GROUP BY 1, 2
+)
+SELECT s.playlist_a, s.playlist_b, s.shared, s.shared / (na.n + nb.n - s.shared) AS jaccard
+FROM s JOIN n na ON na.playlist_id = s.playlist_a JOIN n nb ON nb.playlist_id = s.playlist_b
+WHERE s.shared >= 5
+"""
