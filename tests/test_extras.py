@@ -24,6 +24,7 @@ CASES = [
     (jobs.artist_collaborations, PS.ARTIST_COLLABORATIONS_SQL),
     (jobs.country_similarity, PS.COUNTRY_SIMILARITY_SQL),
     (jobs.playlist_overlap, PS.PLAYLIST_OVERLAP_SQL),
+    (jobs.similar_tracks, PS.SIMILAR_TRACKS_SQL),
 ]
 
 

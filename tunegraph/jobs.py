@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tunegraph.operators import (
     analytics, approx, catalog_stats, cleaning, graph_algorithms, ingest, models, pairs, quality,
-    set_similarity,
+    neighbors, set_similarity,
 )
 from tunegraph.plans import store as graph_store
 from tunegraph.plans.graph import CatalogGraph
@@ -343,6 +343,10 @@ def playlist_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return set_similarity.playlist_overlap(tables.playlist_tracks(spark, data_dir))
 
 
+def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbors.nearest_tracks(catalog_graph(spark, data_dir).tracks)
+
+
 # ------------------------------------------------------------------ models and graph algorithms
 def popularity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.popularity_regression(catalog_graph(spark, data_dir))

@@ -52,3 +52,22 @@ SELECT s.playlist_a, s.playlist_b, s.shared, s.shared / (na.n + nb.n - s.shared)
 FROM s JOIN n na ON na.playlist_id = s.playlist_a JOIN n nb ON nb.playlist_id = s.playlist_b
 WHERE s.shared >= 5
 """
+
+_NEIGHBOR_FEATURES = [
+    "danceability", "energy", "valence", "acousticness", "speechiness", "liveness",
+    "instrumentalness",
+]
+
+SIMILAR_TRACKS_SQL = GRAPH_WITH + f""",
+e AS (
+  SELECT track_id, {", ".join(_NEIGHBOR_FEATURES)} FROM tracks
+  WHERE {" AND ".join(f"{f} IS NOT NULL" for f in _NEIGHBOR_FEATURES)}
+),
+d AS (
+  SELECT a.track_id, b.track_id AS neighbor_id,
+    sqrt({" + ".join(f"(a.{f} - b.{f}) * (a.{f} - b.{f})" for f in _NEIGHBOR_FEATURES)}) AS distance
+  FROM e a JOIN e b ON a.track_id <> b.track_id
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY distance, neighbor_id) AS rank FROM d)
+SELECT track_id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance FROM r WHERE rank <= 5
+"""
