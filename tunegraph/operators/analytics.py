@@ -56,16 +56,17 @@ def country_avg_stats(g: CatalogGraph) -> DataFrame:
 def country_stats_diff(g: CatalogGraph) -> DataFrame:
     """Each market's average song minus the average over all track nodes (each once).
 
-    The collection-wide profile is one row, computed once as a scalar subquery and
-    subtracted column by column; nothing is multiplied out.
+    The collection-wide profile is a global aggregate, so exactly one row: it is
+    broadcast and subtracted column by column, and nothing is multiplied out. Both
+    sides stay in one plan, so the shuffle that builds the track nodes runs once and
+    is reused by the second branch.
     """
     overall = g.tracks.agg(
-        F.struct(*[F.avg(F.col(f).cast("double")).alias(f) for f in PROFILE_FEATURES]).alias("avg")
-    ).scalar()
+        *[F.avg(F.col(f).cast("double")).alias(f"_all_{f}") for f in PROFILE_FEATURES])
     by_country = country_avg_stats(g)
-    return by_country.select(
+    return by_country.crossJoin(F.broadcast(overall)).select(
         "country", "track_count",
-        *[(F.col(f) - overall.getField(f)).alias(f) for f in PROFILE_FEATURES],
+        *[(F.col(f) - F.col(f"_all_{f}")).alias(f) for f in PROFILE_FEATURES],
     )
 
 

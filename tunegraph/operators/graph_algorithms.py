@@ -93,12 +93,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5,
         "vertex", (F.lit(base) + F.lit(damping) * F.col("deg") / F.lit(float(ends))).alias("rank"), "deg",
     ).checkpoint()
     for i in range(1, max_rounds + 1):
+        checking = i % check_every == 0 or i == max_rounds
+        if checking and i > 1:
+            # The round compared against is stored first, so the check reads it
+            # back instead of recomputing the rounds since the last checkpoint.
+            ranks = ranks.checkpoint()
         share = links.join(
             ranks.select(F.col("vertex").alias("src"), (F.col("rank") / F.col("deg")).alias("s")), "src")
         incoming = share.groupBy(F.col("dst").alias("vertex")).agg(F.sum("s").alias("s"))
         nxt = deg.join(incoming, "vertex", "left").select(
             "vertex", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank"), "deg")
-        if i % check_every == 0 or i == max_rounds:
+        if checking:
             nxt = nxt.checkpoint()
             moved = nxt.join(ranks.select("vertex", F.col("rank").alias("old")), "vertex").agg(
                 F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
