@@ -3,11 +3,17 @@
 Each node table is written once; edges read the stored nodes back instead of
 re-deriving them from the rows, so the input is aggregated once per node table
 and the two-hop edges join stored one-hop edges. The load fails when a node key
-is null or repeated.
+is null or repeated, before any edge is written.
+
+Tables that do not read each other are written as concurrent Spark jobs, one
+driver thread per table of a level: the five node tables over the rows share the
+cluster instead of queueing behind each other, and a level's short jobs fill the
+slots left idle by the tail of a long one.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -39,14 +45,18 @@ EDGE_ORDER = [
 ]
 TABLE_NAMES = [n for n, _ in NODE_ORDER] + [n for n, _ in EDGE_ORDER]
 
-
-def _store_and_reuse(g: CatalogGraph, store: str, name: str, attr: str) -> None:
-    graph_store.write_table(getattr(g, attr), store, name)
-    # Later tables of this graph read the stored copy instead of recomputing it.
-    g.__dict__[attr] = graph_store.read_table(g.rows.sparkSession, store, name)
-    if attr == "playlists":
-        g.__dict__["playlist_markets"] = g.__dict__["playlists"].select(
-            "playlist_id", "playlist_name", "country_code")
+# Write levels: a table reads only tables of earlier levels (or the rows).
+NODE_LEVELS = [
+    ["node_playlists", "node_tracks", "node_artists", "node_albums", "node_countries"],
+    ["node_genres"],
+]
+EDGE_LEVELS = [
+    ["edge_performs", "edge_creates", "edge_contains", "edge_added_to", "edge_popular_in",
+     "edge_is_type"],
+    ["edge_country_tracks", "edge_artist_playlists"],
+    ["edge_country_genre"],
+]
+_ATTRIBUTES = dict(NODE_ORDER + EDGE_ORDER)
 
 
 def table_counts(spark, store: str, names: list[str] = TABLE_NAMES) -> DataFrame:
@@ -59,12 +69,30 @@ def table_counts(spark, store: str, names: list[str] = TABLE_NAMES) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
+def _store_level(g: CatalogGraph, store: str, names: list[str]) -> None:
+    """Write the tables of one level concurrently; the first failure is raised."""
+    # Plans are built on this thread, so lazy graph attributes are resolved once.
+    frames = {name: getattr(g, _ATTRIBUTES[name]) for name in names}
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        done = [pool.submit(graph_store.write_table, frames[name], store, name) for name in names]
+        for future in done:
+            future.result()
+    spark = g.rows.sparkSession
+    for name in names:
+        attr = _ATTRIBUTES[name]
+        # Later tables of this graph read the stored copy instead of recomputing it.
+        g.__dict__[attr] = graph_store.read_table(spark, store, name)
+        if attr == "playlists":
+            g.__dict__["playlist_markets"] = g.__dict__["playlists"].select(
+                "playlist_id", "playlist_name", "country_code")
+
+
 def load_graph(g: CatalogGraph, store: str, check_keys: bool = True) -> DataFrame:
     """Write the six node and nine edge tables to ``store``; return their stored row counts."""
-    for name, attr in NODE_ORDER:
-        _store_and_reuse(g, store, name, attr)
+    for level in NODE_LEVELS:
+        _store_level(g, store, level)
     if check_keys:
         assert_unique_keys({name: getattr(g, attr) for name, attr in NODE_ORDER})
-    for name, attr in EDGE_ORDER:
-        _store_and_reuse(g, store, name, attr)
+    for level in EDGE_LEVELS:
+        _store_level(g, store, level)
     return table_counts(g.rows.sparkSession, store)
