@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -33,6 +34,8 @@ def _norm_value(v):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return np.datetime64(v, "us")
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)

@@ -20,6 +20,8 @@ CASES = [
     (jobs.track_country_reach, CS.TRACK_COUNTRY_REACH_SQL),
     (jobs.genre_avg_stats, CS.GENRE_AVG_STATS_SQL),
     (jobs.explicit_share_by_country, CS.EXPLICIT_SHARE_BY_COUNTRY_SQL),
+    (jobs.artist_reach, CS.ARTIST_REACH_SQL),
+    (jobs.market_genre_trend, CS.MARKET_GENRE_TREND_SQL),
     (jobs.genre_cooccurrence, PS.GENRE_COOCCURRENCE_SQL),
     (jobs.artist_collaborations, PS.ARTIST_COLLABORATIONS_SQL),
     (jobs.country_similarity, PS.COUNTRY_SIMILARITY_SQL),

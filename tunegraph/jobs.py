@@ -313,6 +313,15 @@ def explicit_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_stats.explicit_share_by_country(catalog_graph(spark, data_dir))
 
 
+def artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_stats.artist_reach(catalog_graph(spark, data_dir))
+
+
+def market_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = catalog_graph(spark, data_dir)
+    return catalog_stats.market_genre_trend(g, g.rows)
+
+
 # ------------------------------------------------------------------ estimates
 def approx_country_distinct_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_country_distinct_tracks(tables.playlist_tracks(spark, data_dir))

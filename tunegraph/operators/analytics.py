@@ -109,7 +109,8 @@ def country_genre_local_count(g: CatalogGraph) -> DataFrame:
 
 def view_playlist_paths(g: CatalogGraph, tracks: DataFrame | None = None) -> DataFrame:
     """Every track-playlist-market path with names (one row per track-playlist edge)."""
-    track_names = (tracks if tracks is not None else g.tracks).select("track_id", "track_name")
+    track_names = (tracks if tracks is not None else g.first_track(["track_name"])).select(
+        "track_id", "track_name")
     return (
         g.added_to.join(track_names, "track_id")
         .join(g.playlist_markets, "playlist_id")
@@ -120,14 +121,15 @@ def view_playlist_paths(g: CatalogGraph, tracks: DataFrame | None = None) -> Dat
 
 def view_track_countries(g: CatalogGraph, name: str = DEFAULT_TRACK_TITLE) -> DataFrame:
     """Paths of every track whose title equals ``name`` exactly, whatever its id."""
-    return view_playlist_paths(g, g.tracks.filter(F.col("track_name") == F.lit(name)))
+    titled = g.first_track(["track_name"]).filter(F.col("track_name") == F.lit(name))
+    return view_playlist_paths(g, titled)
 
 
 def view_country_tracks(g: CatalogGraph) -> DataFrame:
     """Market-to-track links with the market's and the track's names."""
     return (
         g.country_tracks.join(g.countries, "country_code")
-        .join(g.tracks.select("track_id", "track_name"), "track_id")
+        .join(g.first_track(["track_name"]), "track_id")
         .select("country_code", "country", "track_id", "track_name")
     )
 

@@ -78,7 +78,7 @@ def track_country_reach(rows: DataFrame) -> DataFrame:
 def genre_avg_stats(g: CatalogGraph) -> DataFrame:
     """Track count and average energy, danceability, valence, tempo, loudness, popularity per genre."""
     return (
-        g.is_type.join(g.tracks.select("track_id", *GENRE_PROFILE), "track_id")
+        g.is_type.join(g.first_track(GENRE_PROFILE), "track_id")
         .groupBy(F.col("genre_name").alias("genre"))
         .agg(F.count(F.lit(1)).alias("tracks"),
              *[F.avg(F.col(c).cast("double")).alias(c) for c in GENRE_PROFILE])
@@ -88,7 +88,7 @@ def genre_avg_stats(g: CatalogGraph) -> DataFrame:
 def explicit_share_by_country(g: CatalogGraph) -> DataFrame:
     """Share of explicit songs among the songs reachable from each market."""
     return (
-        g.country_tracks.join(g.tracks.select("track_id", "explicit"), "track_id")
+        g.country_tracks.join(g.first_track(["explicit"]), "track_id")
         .groupBy("country_code")
         .agg(
             F.count(F.lit(1)).alias("tracks"),
@@ -98,3 +98,49 @@ def explicit_share_by_country(g: CatalogGraph) -> DataFrame:
         .select("country_code", "tracks", "explicit_tracks",
                 F.try_divide(F.col("explicit_tracks").cast("double"), F.col("_known")).alias("share"))
     )
+
+
+def artist_reach(g: CatalogGraph) -> DataFrame:
+    """Tracks, playlists and markets each artist reaches through the tracks it performs.
+
+    Playlists come from the artist-playlist edges, markets from those playlists' own
+    market. Each artist-playlist edge meets exactly one market, so one grouped pass
+    counts both; the distinct market count is planned as a grouping by (artist,
+    market) first, so an artist present everywhere is reduced per map task before
+    its single final group.
+    """
+    reach = (
+        g.artist_playlists.join(g.popular_in, "playlist_id")
+        .groupBy("artist_id")
+        .agg(F.count(F.lit(1)).alias("playlists"), F.count_distinct("country_code").alias("markets"))
+    )
+    tracks = g.performs.groupBy("artist_id").agg(F.count(F.lit(1)).alias("tracks"))
+    return (
+        reach.join(tracks, "artist_id")
+        .join(g.artists, "artist_id", "left")
+        .select("artist_id", "artist_name", "tracks", "playlists", "markets")
+    )
+
+
+def market_genre_trend(g: CatalogGraph, rows: DataFrame) -> DataFrame:
+    """Songs of each genre collected in each market per landing week, and their share.
+
+    A song counts once per (market, week) in which any of its rows landed, with the
+    genres of its track node. ``share`` is its genre's songs over all songs of that
+    market and week, so the genre make-up of a market can be followed week by week.
+    """
+    weekly = rows.select(
+        "country_code",
+        F.to_date(F.date_trunc("week", "landed_at")).alias("week"),
+        "track_id",
+    ).distinct()
+    totals = weekly.groupBy("country_code", "week").agg(F.count(F.lit(1)).alias("week_songs"))
+    per_genre = (
+        weekly.join(g.is_type, "track_id")
+        .groupBy("country_code", "week", F.col("genre_name").alias("genre"))
+        .agg(F.count(F.lit(1)).alias("songs"))
+    )
+    return per_genre.join(totals, ["country_code", "week"]).select(
+        "country_code", "week", "genre", "songs", "week_songs",
+        (F.col("songs") / F.col("week_songs")).alias("share"),
+    )

@@ -70,3 +70,28 @@ SELECT country_code, count(DISTINCT track_id) AS tracks FROM playlist_tracks GRO
 EXACT_TRACK_ROWS_SQL = """
 SELECT track_id, count(*) AS rows, sum(count(*)) OVER () AS total FROM playlist_tracks GROUP BY 1
 """
+
+ARTIST_REACH_SQL = GRAPH_WITH + """
+SELECT a.artist_id, n.artist_name, t.tracks, r.playlists, r.markets
+FROM (
+  SELECT ap.artist_id, count(*) AS playlists, count(DISTINCT p.country_code) AS markets
+  FROM artist_playlists ap JOIN popular_in p USING (playlist_id) GROUP BY 1
+) r
+JOIN (SELECT artist_id, count(*) AS tracks FROM performs GROUP BY 1) t USING (artist_id)
+JOIN (SELECT DISTINCT artist_id FROM artist_playlists) a USING (artist_id)
+LEFT JOIN artists n USING (artist_id)
+"""
+
+MARKET_GENRE_TREND_SQL = GRAPH_WITH + """,
+weekly AS (
+  SELECT DISTINCT country_code, CAST(date_trunc('week', landed_at AT TIME ZONE 'UTC') AS DATE) AS week,
+    track_id
+  FROM playlist_tracks
+)
+SELECT w.country_code, w.week, i.genre_name AS genre, count(*) AS songs,
+  any_value(t.week_songs) AS week_songs, count(*) / any_value(t.week_songs) AS share
+FROM weekly w JOIN is_type i USING (track_id)
+JOIN (SELECT country_code, week, count(*) AS week_songs FROM weekly GROUP BY 1, 2) t
+  USING (country_code, week)
+GROUP BY 1, 2, 3
+"""

@@ -13,6 +13,7 @@ row of that playlist (its size is the data, not a blow-up).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,8 @@ class CatalogGraph:
     def __init__(self, rows: DataFrame, order: Column | None = None):
         self.rows = rows
         self.order = order if order is not None else F.col("index")
+        # Attributes whose table has been stored and is read back from storage.
+        self.stored: set[str] = set()
 
     # ---------------------------------------------------------------- nodes
     @cached_property
@@ -65,6 +68,18 @@ class CatalogGraph:
             "norm_tempo", relative_tempo(F.col("tempo"), F.col("min_tempo"))
         ).select(*TRACK_NODE_COLUMNS)
 
+    def first_track(self, values: Sequence[str]) -> DataFrame:
+        """track_id and ``values`` (typed attributes, ids, ``genres``) of each track's first row.
+
+        Catalyst cannot prune fields inside the first-row aggregation, so a table
+        that needs one attribute asks for that one: an edge of the track's artist
+        shuffles one id per track, not the whole typed record. Once the track table
+        is stored, it is read instead.
+        """
+        if "tracks" in self.stored:
+            return self.tracks.select("track_id", *values)
+        return first_by_key(self.typed, ["track_id"], list(values), self.order)
+
     @cached_property
     def artists(self) -> DataFrame:
         named = self.rows.withColumnRenamed("artist", "artist_name")
@@ -83,14 +98,15 @@ class CatalogGraph:
     def genres(self) -> DataFrame:
         """genre_name, total_songs: occurrences over all track nodes' lists (a repeat counts twice)."""
         return (
-            self.tracks.select(F.explode("genres").alias("genre_name"))
+            self.first_track(["genres"]).select(F.explode("genres").alias("genre_name"))
             .groupBy("genre_name").agg(F.count(F.lit(1)).alias("total_songs"))
         )
 
     # ---------------------------------------------------------------- edges
     @cached_property
     def performs(self) -> DataFrame:
-        return self.tracks.filter(F.col("artist_id").isNotNull()).select("artist_id", "track_id")
+        return self.first_track(["artist_id"]).filter(F.col("artist_id").isNotNull()).select(
+            "artist_id", "track_id")
 
     @cached_property
     def creates(self) -> DataFrame:
@@ -98,7 +114,8 @@ class CatalogGraph:
 
     @cached_property
     def contains(self) -> DataFrame:
-        return self.tracks.filter(F.col("album_id").isNotNull()).select("album_id", "track_id")
+        return self.first_track(["album_id"]).filter(F.col("album_id").isNotNull()).select(
+            "album_id", "track_id")
 
     @cached_property
     def added_to(self) -> DataFrame:
@@ -118,7 +135,8 @@ class CatalogGraph:
 
     @cached_property
     def is_type(self) -> DataFrame:
-        return self.tracks.select("track_id", F.explode("genres").alias("genre_name")).distinct()
+        return self.first_track(["genres"]).select(
+            "track_id", F.explode("genres").alias("genre_name")).distinct()
 
     @cached_property
     def country_genre(self) -> DataFrame:

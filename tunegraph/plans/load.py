@@ -82,6 +82,7 @@ def _store_level(g: CatalogGraph, store: str, names: list[str]) -> None:
         attr = _ATTRIBUTES[name]
         # Later tables of this graph read the stored copy instead of recomputing it.
         g.__dict__[attr] = graph_store.read_table(spark, store, name)
+        g.stored.add(attr)
         if attr == "playlists":
             g.__dict__["playlist_markets"] = g.__dict__["playlists"].select(
                 "playlist_id", "playlist_name", "country_code")
