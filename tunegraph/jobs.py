@@ -176,7 +176,8 @@ def build_flat_rows(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ).persist()
     try:
         rows = ingest.flat_rows_from_tagged(tagged)
-        rows.write.mode("error").partitionBy("country_code").parquet(os.path.join(out_dir, "rows"))
+        graph_store.clustered_for_write(rows, "country_code").write.mode("error") \
+            .partitionBy("country_code").parquet(os.path.join(out_dir, "rows"))
         ingest.drop_report(tagged).write.mode("error").parquet(os.path.join(out_dir, "dropped"))
     finally:
         tagged.unpersist()

@@ -63,6 +63,17 @@ def batch_done(spark: SparkSession, store: str, name: str, batch_id: int) -> boo
     return any(v.startswith(prefix) for v in versions(spark, store, name))
 
 
+def clustered_for_write(df: DataFrame, column: str) -> DataFrame:
+    """Rows grouped by ``column`` before a write partitioned by it.
+
+    Without it every task writes one file per value it holds (tasks x values small
+    files); a plain repartition by the value would put a value holding a third of
+    all rows into one task. The rebalance hint shuffles by the value and lets
+    adaptive execution split oversized partitions and merge small ones.
+    """
+    return df.hint("rebalance", column)
+
+
 def write_batch_version(df: DataFrame, store: str, name: str, batch_id: int,
                         partition_by: str | None = None) -> str:
     """Write micro-batch ``batch_id``'s version of a table.
@@ -71,6 +82,8 @@ def write_batch_version(df: DataFrame, store: str, name: str, batch_id: int,
     attempt is never read (no ``_SUCCESS``), so nothing has to be deleted.
     """
     path = os.path.join(table_dir(store, name), f"{batch_version(batch_id)}-{uuid.uuid4().hex[:8]}")
+    if partition_by:
+        df = clustered_for_write(df, partition_by)
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tunegraph.plans.store import clustered_for_write
 from tunegraph.schemas import LANDED_TEXT_SCHEMA, RAW_TEXT_COLUMNS
 
 # CSV dialect of the landing zone: a header line, fields quoted when needed, an embedded
@@ -60,9 +61,11 @@ def append_by_market(rows: DataFrame, path: str, batch_id: str) -> None:
     """Append one batch to a folder partitioned by exact country_code.
 
     Rows carry the id of the batch that wrote them, so every stored row can be traced
-    to its batch and a summary can tell how many batches fed each market.
+    to its batch and a summary can tell how many batches fed each market. Rows are
+    grouped by market first, so a batch adds few files per market.
     """
-    rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append") \
+    tagged = rows.withColumn("batch_id", F.lit(batch_id))
+    clustered_for_write(tagged, "country_code").write.mode("append") \
         .partitionBy("country_code").parquet(path)
 
 
