@@ -354,7 +354,8 @@ def playlist_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return neighbors.nearest_tracks(catalog_graph(spark, data_dir).tracks)
+    g = catalog_graph(spark, data_dir)
+    return neighbors.nearest_tracks(g.first_track(neighbors.NEIGHBOR_FEATURES))
 
 
 # ------------------------------------------------------------------ models and graph algorithms

@@ -29,7 +29,7 @@ def popularity_regression(g: CatalogGraph) -> DataFrame:
     no regularisation and no scaling; rows with any null input are left out.
     """
     cols = ["popularity", *REGRESSION_FEATURES]
-    data = g.tracks.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
+    data = g.first_track(cols).select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
     assembled = VectorAssembler(inputCols=REGRESSION_FEATURES, outputCol="features").transform(data)
     model = LinearRegression(
         featuresCol="features", labelCol="popularity", solver="normal",
@@ -47,7 +47,7 @@ def track_clusters(g: CatalogGraph, k: int = 8, seed: int = 7) -> DataFrame:
     Tracks missing any of the features are left out. Each track gets its cluster
     and its distance to the cluster centre; centres are in the model, not collected.
     """
-    data = g.tracks.select("track_id", *UNIT_RANGE_FEATURES).dropna()
+    data = g.first_track(UNIT_RANGE_FEATURES).dropna()
     assembled = VectorAssembler(inputCols=UNIT_RANGE_FEATURES, outputCol="features").transform(data)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster",
                    initMode="k-means||", maxIter=30).fit(assembled)
