@@ -8,6 +8,7 @@ import pytest
 
 from tests.frames import assert_matches_sql, run_sql
 from tunegraph import jobs
+from tunegraph.operators import analytics
 from tunegraph.plans import graph_sql
 from tunegraph.plans import store as graph_store
 from tunegraph.sources import landing
@@ -68,3 +69,29 @@ def test_load_catalog_graph_counts_and_tables(spark, data_root, which):
     jobs.load_catalog_graph(spark, data_dir, store)
     assert len(graph_store.versions(spark, store, "node_tracks")) == 2
     assert run_sql(data_dir, graph_sql.LOAD_CATALOG_GRAPH_SQL).shape[0] == 15
+
+
+STORED_QUESTIONS = [
+    ("track_playlist_count", graph_sql.TRACK_PLAYLIST_COUNT_SQL),
+    ("country_avg_stats", graph_sql.COUNTRY_AVG_STATS_SQL),
+    ("country_stats_diff", graph_sql.COUNTRY_STATS_DIFF_SQL),
+    ("artist_playlist_count", graph_sql.ARTIST_PLAYLIST_COUNT_SQL),
+    ("artist_avg_stats", graph_sql.ARTIST_AVG_STATS_SQL),
+    ("genre_song_count", graph_sql.GENRE_SONG_COUNT_SQL),
+    ("country_genre_count", graph_sql.COUNTRY_GENRE_COUNT_SQL),
+    ("country_genre_local_count", graph_sql.COUNTRY_GENRE_LOCAL_COUNT_SQL),
+    ("view_playlist_paths", graph_sql.VIEW_PLAYLIST_PATHS_SQL),
+    ("view_track_countries", graph_sql.VIEW_TRACK_COUNTRIES_SQL),
+]
+
+
+def test_questions_over_stored_graph(spark, odd_dir):
+    store = tempfile.mkdtemp(prefix="graph-")
+    jobs.load_catalog_graph(spark, odd_dir, store)
+    g = jobs.stored_catalog_graph(spark, store)
+    for name, sql in STORED_QUESTIONS:
+        result = getattr(analytics, name)(g)
+        # Every scan of the plan reads a stored table, none the collected rows.
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert "playlist_tracks" not in plan, name
+        assert_matches_sql(result, odd_dir, sql)

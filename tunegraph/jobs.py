@@ -18,7 +18,7 @@ from tunegraph.operators import (
 )
 from tunegraph.plans import store as graph_store
 from tunegraph.plans.graph import CatalogGraph
-from tunegraph.plans.load import NODE_ORDER, load_graph
+from tunegraph.plans.load import NODE_ORDER, load_graph, stored_graph
 from tunegraph.session import new_work_dir
 from tunegraph.sources import landing, tables
 
@@ -278,6 +278,15 @@ def load_catalog_graph(spark: SparkSession, data_dir: str, out_dir: str | None =
     return load_graph(catalog_graph(spark, data_dir), out_dir)
 
 
+def stored_catalog_graph(spark: SparkSession, store: str) -> CatalogGraph:
+    """The graph written by ``load_catalog_graph`` to ``store``, read back from storage.
+
+    Pass it to the functions of ``tunegraph.operators.analytics`` (or
+    ``catalog_stats``) to ask questions of a stored graph without rebuilding it.
+    """
+    return stored_graph(spark, store)
+
+
 def read_stored_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     return graph_store.read_table(spark, store, name)
 

@@ -25,9 +25,13 @@ from tunegraph.schemas import TRACK_NODE_COLUMNS, TYPED_COLUMNS
 
 
 class CatalogGraph:
-    """Graph over collected playlist-track rows (the landed text columns plus ``index``)."""
+    """Graph over collected playlist-track rows (the landed text columns plus ``index``).
 
-    def __init__(self, rows: DataFrame, order: Column | None = None):
+    ``rows`` may be None for a graph whose tables all come from storage
+    (``tunegraph.plans.load.stored_graph``); only the tables are used then.
+    """
+
+    def __init__(self, rows: DataFrame | None, order: Column | None = None):
         self.rows = rows
         self.order = order if order is not None else F.col("index")
         # Attributes whose table has been stored and is read back from storage.

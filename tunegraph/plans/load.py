@@ -16,7 +16,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegraph.operators.quality import assert_unique_keys
@@ -77,15 +77,30 @@ def _store_level(g: CatalogGraph, store: str, names: list[str]) -> None:
         done = [pool.submit(graph_store.write_table, frames[name], store, name) for name in names]
         for future in done:
             future.result()
-    spark = g.rows.sparkSession
     for name in names:
-        attr = _ATTRIBUTES[name]
         # Later tables of this graph read the stored copy instead of recomputing it.
-        g.__dict__[attr] = graph_store.read_table(spark, store, name)
-        g.stored.add(attr)
-        if attr == "playlists":
-            g.__dict__["playlist_markets"] = g.__dict__["playlists"].select(
-                "playlist_id", "playlist_name", "country_code")
+        _use_stored(g, g.rows.sparkSession, store, name)
+
+
+def _use_stored(g: CatalogGraph, spark: SparkSession, store: str, name: str) -> None:
+    attr = _ATTRIBUTES[name]
+    g.__dict__[attr] = graph_store.read_table(spark, store, name)
+    g.stored.add(attr)
+    if attr == "playlists":
+        g.__dict__["playlist_markets"] = g.__dict__["playlists"].select(
+            "playlist_id", "playlist_name", "country_code")
+
+
+def stored_graph(spark: SparkSession, store: str) -> CatalogGraph:
+    """The graph of a finished load, every node and edge table read from ``store``.
+
+    Questions over it scan the stored tables (latest finished versions) instead of
+    rebuilding nodes from the collected rows: load once, ask many times.
+    """
+    g = CatalogGraph(None)
+    for name in TABLE_NAMES:
+        _use_stored(g, spark, store, name)
+    return g
 
 
 def load_graph(g: CatalogGraph, store: str, check_keys: bool = True) -> DataFrame:
