@@ -160,3 +160,24 @@ def test_track_rank_matches_dense_solution(spark, odd_dir):
     assert rank.sum() == pytest.approx(1.0)
     for t in set(edges.track_id):
         assert got.loc[t, "rank"] == pytest.approx(rank[pos[("t", t)]], rel=1e-3)
+
+
+def test_partition_summary_needs_no_installed_package(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from tunegraph.operators import approx
+
+    blob = cloudpickle.dumps(approx._misra_gries)
+    # A fresh interpreter outside the repository, as a Python worker on a cluster node.
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    code = ("import pickle, sys; import pandas as pd; f = pickle.loads(sys.stdin.buffer.read()); "
+            "out = next(f(iter([pd.DataFrame({'key': ['a', 'a', 'b']})]), 4)); "
+            "print(sorted(zip(out.key.astype(str), out.est)))")
+    done = subprocess.run([sys.executable, "-c", code], input=blob, cwd=tmp_path, env=env,
+                          capture_output=True, timeout=120)
+    assert done.returncode == 0, done.stderr.decode()
+    assert done.stdout.decode().strip() == "[('None', 3), ('a', 2), ('b', 1)]"

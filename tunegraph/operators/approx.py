@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunegraph.functions.casts import text_to_double
 
+# The partition summary below runs in Python workers, which need not have this
+# package installed: functions of this module travel with the task by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Relative standard deviation of the HyperLogLog++ distinct-count sketch.
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error is at most n / QUANTILE_ACCURACY.
