@@ -15,6 +15,8 @@ tables it already finished and rewrites only the rest (in new attempt folders).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +47,12 @@ class _BatchWriter:
         path = graph_store.version_before(self.spark, self.store, name, self.batch_id)
         return self.spark.read.parquet(path) if path else None
 
+    def put_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write tables that do not read each other as concurrent jobs; stored copies back."""
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = {name: pool.submit(self.put, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def put(self, name: str, df: DataFrame) -> DataFrame:
         if not graph_store.batch_done(self.spark, self.store, name, self.batch_id):
             graph_store.write_batch_version(df, self.store, name, self.batch_id)
@@ -62,7 +70,12 @@ def _add_new(old: DataFrame | None, new: DataFrame, keys: list[str]) -> tuple[Da
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Fold one micro-batch of collected rows into the stored graph."""
+    """Fold one micro-batch of collected rows into the stored graph.
+
+    Tables are written level by level; the tables of one level read only the batch,
+    previous versions and tables of earlier levels, so each level is written as
+    concurrent Spark jobs.
+    """
     spark = batch.sparkSession
     rows = batch.persist()
     try:
@@ -70,14 +83,20 @@ def upsert_batch(batch: DataFrame, batch_id: int, store: str) -> None:
             return
         w = _BatchWriter(spark, store, batch_id)
         g = CatalogGraph(rows, stream_order())
+        level: dict[str, DataFrame] = {}
 
-        # -- track state: first-row attributes (stored win) and tempo floors over all rows
+        def add_edges(name: str, candidates: DataFrame, keys: list[str]) -> DataFrame:
+            """Queue the edge table with this batch's new edges; return the new edges."""
+            table, added = _add_new(w.previous(name), candidates.distinct(), keys)
+            level[name] = table
+            return added
+
+        # -- level 1: state, nodes and memberships from the batch and previous versions
         values = ["track_name", "artist_id", "album_id", "index", *TYPED_COLUMNS, "genres",
                   "country_code", "playlist_id"]
         batch_first = first_by_key(g.typed, ["track_id"], values, stream_order())
         old_first = w.previous(TRACK_FIRST)
-        track_first, _ = _add_new(old_first, batch_first, ["track_id"])
-        track_first = w.put(TRACK_FIRST, track_first)
+        level[TRACK_FIRST] = _add_new(old_first, batch_first, ["track_id"])[0]
         new_tracks = batch_first if old_first is None else batch_first.join(
             old_first.select("track_id"), "track_id", "left_anti")
 
@@ -86,20 +105,16 @@ def upsert_batch(batch: DataFrame, batch_id: int, store: str) -> None:
         if old_floors is not None:
             floors = old_floors.unionByName(floors).groupBy("country_code", "playlist_id").agg(
                 F.min("min_tempo").alias("min_tempo"))
-        floors = w.put(FLOORS, floors)
-
-        tracks = track_first.join(floors, ["country_code", "playlist_id"], "left").withColumn(
-            "norm_tempo", relative_tempo(F.col("tempo"), F.col("min_tempo"))).select(*TRACK_NODE_COLUMNS)
-        tracks = w.put("node_tracks", tracks)
+        level[FLOORS] = floors
 
-        # -- other nodes
         old_pl = w.previous("node_playlists")
         new_pl = g.playlists
         if old_pl is None:
-            playlists = new_pl
+            level["node_playlists"] = new_pl
         else:
             o, n = old_pl.alias("o"), new_pl.alias("n")
-            playlists = o.join(n, F.col("o.playlist_id") == F.col("n.playlist_id"), "full").select(
+            same = F.col("o.playlist_id") == F.col("n.playlist_id")
+            level["node_playlists"] = o.join(n, same, "full").select(
                 F.coalesce("o.playlist_id", "n.playlist_id").alias("playlist_id"),
                 F.when(F.col("o.playlist_id").isNotNull(), F.col("o.playlist_name"))
                 .otherwise(F.col("n.playlist_name")).alias("playlist_name"),
@@ -109,47 +124,53 @@ def upsert_batch(batch: DataFrame, batch_id: int, store: str) -> None:
                          F.coalesce("n.track_ids", F.array().cast(T.ArrayType(T.StringType())))
                          ).alias("track_ids"),
             )
-        playlists = w.put("node_playlists", playlists)
-        old_artists = w.previous("node_artists")
-        artists = w.put("node_artists", _add_new(old_artists, g.artists, ["artist_id"])[0])
-        old_albums = w.previous("node_albums")
-        albums, new_albums = _add_new(old_albums, g.albums, ["album_id"])
-        albums = w.put("node_albums", albums)
-        w.put("node_countries", _add_new(w.previous("node_countries"), g.countries, ["country_code"])[0])
-
+        level["node_artists"] = _add_new(w.previous("node_artists"), g.artists, ["artist_id"])[0]
+        level["node_albums"], new_albums = _add_new(w.previous("node_albums"), g.albums, ["album_id"])
+        level["node_countries"] = _add_new(
+            w.previous("node_countries"), g.countries, ["country_code"])[0]
+        new_added = add_edges("edge_added_to", g.added_to, ["track_id", "playlist_id"])
+        stored = w.put_all(level)
+
+        # -- level 2: track nodes from the stored state; genre totals of new tracks only
+        level = {}
+        level["node_tracks"] = stored[TRACK_FIRST].join(
+            stored[FLOORS], ["country_code", "playlist_id"], "left").withColumn(
+            "norm_tempo", relative_tempo(F.col("tempo"), F.col("min_tempo"))).select(*TRACK_NODE_COLUMNS)
         new_genres = new_tracks.select(F.explode("genres").alias("genre_name")).groupBy(
             "genre_name").agg(F.count(F.lit(1)).alias("total_songs"))
         old_genres = w.previous("node_genres")
-        genres = new_genres if old_genres is None else old_genres.unionByName(new_genres).groupBy(
-            "genre_name").agg(F.sum("total_songs").alias("total_songs"))
-        w.put("node_genres", genres)
-
+        level["node_genres"] = new_genres if old_genres is None else old_genres.unionByName(
+            new_genres).groupBy("genre_name").agg(F.sum("total_songs").alias("total_songs"))
         # -- one-hop edges: only new nodes and new memberships add edges
-        def add_edges(name: str, candidates: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-            old = w.previous(name)
-            table, added = _add_new(old, candidates.distinct(), keys)
-            return w.put(name, table), added
-
-        new_track_rows = tracks.join(new_tracks.select("track_id"), "track_id")
-        performs, _ = add_edges("edge_performs", new_track_rows.filter(
-            F.col("artist_id").isNotNull()).select("artist_id", "track_id"), ["artist_id", "track_id"])
         add_edges("edge_creates", new_albums.filter(F.col("artist_id").isNotNull()).select(
             "artist_id", "album_id"), ["artist_id", "album_id"])
+        add_edges("edge_popular_in", stored["node_playlists"].select("playlist_id", "country_code"),
+                  ["playlist_id"])
+        stored.update(w.put_all(level))
+
+        # -- level 3: edges of the new track nodes
+        level = {}
+        new_track_rows = stored["node_tracks"].join(new_tracks.select("track_id"), "track_id")
+        add_edges("edge_performs", new_track_rows.filter(
+            F.col("artist_id").isNotNull()).select("artist_id", "track_id"), ["artist_id", "track_id"])
         add_edges("edge_contains", new_track_rows.filter(F.col("album_id").isNotNull()).select(
             "album_id", "track_id"), ["album_id", "track_id"])
-        _, new_added = add_edges("edge_added_to", g.added_to, ["track_id", "playlist_id"])
-        popular_in, _ = add_edges("edge_popular_in", playlists.select("playlist_id", "country_code"),
-                                  ["playlist_id"])
-        is_type, _ = add_edges("edge_is_type", new_track_rows.select(
+        add_edges("edge_is_type", new_track_rows.select(
             "track_id", F.explode("genres").alias("genre_name")), ["track_id", "genre_name"])
-
-        # -- two-hop edges: a new path always uses a new membership or a new track
-        _, new_ct = add_edges("edge_country_tracks", new_added.join(popular_in, "playlist_id").select(
-            "country_code", "track_id"), ["country_code", "track_id"])
-        add_edges("edge_artist_playlists", new_added.join(performs, "track_id").select(
+        stored.update(w.put_all(level))
+
+        # -- levels 4 and 5: two-hop edges; a new path always uses a new membership or track
+        level = {}
+        new_ct = add_edges("edge_country_tracks", new_added.join(
+            stored["edge_popular_in"], "playlist_id").select("country_code", "track_id"),
+            ["country_code", "track_id"])
+        add_edges("edge_artist_playlists", new_added.join(stored["edge_performs"], "track_id").select(
             "artist_id", "playlist_id"), ["artist_id", "playlist_id"])
-        add_edges("edge_country_genre", new_ct.join(is_type, "track_id").select(
+        stored.update(w.put_all(level))
+        level = {}
+        add_edges("edge_country_genre", new_ct.join(stored["edge_is_type"], "track_id").select(
             "country_code", "genre_name"), ["country_code", "genre_name"])
+        w.put_all(level)
     finally:
         rows.unpersist()
 
