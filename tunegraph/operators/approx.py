@@ -71,14 +71,19 @@ def approx_top_tracks(rows: DataFrame, min_share: float = 0.005, error: float =
     shuffle of at most 1/error rows per partition. Estimates undercount by at most
     error x total rows, so keeping tracks with est >= (min_share - error) x total
     returns every track at or above ``min_share`` and none below that bound.
+
+    The total stays in the same plan as a one-row broadcast: both branches read
+    the one merge exchange, so the input is scanned and summarized once.
     """
     counters = int(round(1 / error))
     keyed = rows.select(F.col("track_id").alias("key"))
     summaries = keyed.mapInPandas(
         lambda it: _misra_gries(it, counters), schema="key string, est long")
     merged = summaries.groupBy("key").agg(F.sum("est").alias("est"))
-    total = merged.filter(F.col("key").isNull()).select(F.col("est").alias("total"))
-    tracks = merged.filter(F.col("key").isNotNull())
-    threshold = (min_share - error) * total.select("total").scalar()
-    return tracks.filter(F.col("est") >= threshold).select(
+    # Neither branch filters on the key below the merge, so both plan the same
+    # exchange and it is reused; the count row (null key) is dropped after the join.
+    total = merged.agg(F.sum(F.when(F.col("key").isNull(), F.col("est"))).alias("total"))
+    frequent = F.when(F.col("key").isNull(), F.lit(False)).otherwise(
+        F.col("est") >= F.lit(min_share - error) * F.col("total"))
+    return merged.crossJoin(F.broadcast(total)).filter(frequent).select(
         F.col("key").alias("track_id"), F.col("est").cast("double").alias("est_rows"))
