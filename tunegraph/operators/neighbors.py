@@ -18,7 +18,12 @@ Comparing every two tracks is quadratic. The search instead runs on a grid over
   about ``log2(range / s0)`` levels.
 
 The first side ``s0`` is set so that about ``per_cell`` points fall in a cell at
-uniform density. Each level's results are checkpointed into the session's shared
+uniform density. The distance sums more features than the grid has, so the
+``k + 1``-th neighbour usually lies beyond a block of a few points per cell. On the
+catalog's tracks, 2 per cell resolved almost no point at the first level, while
+16 per cell resolved about half. 128 per cell met so many pairs at once that it
+was slower than climbing two levels. The side only sets the work; every point is
+exact at whatever level it finishes. Each level's results are checkpointed into the session's shared
 checkpoint folder, so the next level does not replay the earlier ones.
 """
 
@@ -49,7 +54,7 @@ def _distance(a: str, b: str, features: list[str]):
 
 
 def nearest_tracks(tracks: DataFrame, k: int = 5, features: list[str] | None = None,
-                   grid_dims: int = 3, per_cell: float = 2.0) -> DataFrame:
+                   grid_dims: int = 3, per_cell: float = 16.0) -> DataFrame:
     """track_id, rank (1..k), neighbor_id, distance for tracks with every feature set.
 
     Ranking is by distance, then neighbor id. A track with fewer than ``k`` other
