@@ -61,7 +61,10 @@ def country_stats_diff(g: CatalogGraph) -> DataFrame:
     sides stay in one plan, so the shuffle that builds the track nodes runs once and
     is reused by the second branch.
     """
-    overall = g.tracks.agg(
+    # Collected rows always name their track, so the filter keeps every node; it
+    # matches the not-null filter the market branch's join pushes into the scan,
+    # which lets both branches plan the same track-node exchange and share it.
+    overall = g.tracks.filter(F.col("track_id").isNotNull()).agg(
         *[F.avg(F.col(f).cast("double")).alias(f"_all_{f}") for f in PROFILE_FEATURES])
     by_country = country_avg_stats(g)
     return by_country.crossJoin(F.broadcast(overall)).select(
