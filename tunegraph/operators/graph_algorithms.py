@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunegraph.session import checkpoint_dir
+from tunegraph.session import checkpoint_dir, stored
 
 ARTIST_PREFIX = "a:"
 PLAYLIST_PREFIX = "p:"
@@ -27,31 +27,42 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return fwd.unionByName(back).distinct()
 
 
-def min_label_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(vertex, label): label = least vertex id of the vertex's connected component.
+def _star_round(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over edges (low, high) with low < high.
 
-    Min-label propagation with pointer jumping (a vertex adopts the label of its
-    label), which shortens chains so the number of rounds grows with the log of
-    the component size rather than its diameter in typical graphs.
+    Large star: each vertex hands its larger neighbours to the least vertex it knows.
+    Small star: each vertex hands its smaller neighbours, and itself, to the least of them.
     """
-    checkpoint_dir(edges.sparkSession)
-    e = _both_directions(edges).checkpoint()
-    labels = e.groupBy("src").agg(F.min("dst").alias("m")).select(
-        F.col("src").alias("vertex"), F.least("src", "m").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        seen = e.join(labels.select(F.col("vertex").alias("dst"), F.col("label").alias("nl")), "dst")
-        best = seen.groupBy(F.col("src").alias("vertex")).agg(F.min("nl").alias("nl"))
-        spread = labels.join(best, "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        parent = spread.select(F.col("vertex").alias("label"), F.col("label").alias("grand"))
-        jumped = spread.join(parent, "label", "left").select(
-            "vertex", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "vertex").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    ends = edges.select(F.col("low").alias("at"), F.col("high").alias("near")).union(
+        edges.select(F.col("high").alias("at"), F.col("low").alias("near")))
+    least = ends.groupBy("at").agg(F.min("near").alias("least"))
+    large = ends.join(least, "at").where("near > at").select(
+        F.least("least", "at").alias("low"), F.col("near").alias("high")).distinct()
+    least = large.groupBy("high").agg(F.min("low").alias("least"))
+    passed_on = large.join(least, "high").where("low != least").select(
+        F.col("least").alias("low"), F.col("low").alias("high"))
+    return passed_on.union(least.select("least", "high")).distinct()
+
+
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(vertex, label) for every vertex of an undirected edge list; label = least vertex of its component.
+
+    Alternating star steps pull each component together around its least vertex; the number of
+    rounds grows with the logarithm of the longest path. The loop ends when a round changes
+    nothing. Each round is written to the shared folder and read back, so that plans stay small and
+    a lost executor costs one round. Edges with a null end are ignored; a self-loop is a component.
+    """
+    known = stored(edges.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high")).where(
+        F.col(a).isNotNull() & F.col(b).isNotNull()).distinct(), "components")
+    stars, state = known.where("low != high"), None
+    while True:
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
+        if now == state or now[0] == 0:
             break
-    return labels
+        state, stars = now, stored(_star_round(stars), "components")
+    members = stars.select(F.col("high").alias("vertex"), F.col("low").alias("label"))
+    centres = known.select(F.col("low").alias("vertex")).distinct().join(members, "vertex", "left_anti")
+    return members.union(centres.select("vertex", F.col("vertex").alias("label")))
 
 
 def artist_playlist_components(artist_playlists: DataFrame) -> DataFrame:
@@ -64,10 +75,10 @@ def artist_playlist_components(artist_playlists: DataFrame) -> DataFrame:
         F.concat(F.lit(ARTIST_PREFIX), "artist_id").alias("u"),
         F.concat(F.lit(PLAYLIST_PREFIX), "playlist_id").alias("v"),
     )
-    labels = min_label_components(edges)
+    labels = connected_components(edges, "u", "v")
     artists = labels.filter(F.col("vertex").startswith(ARTIST_PREFIX)).select(
-        F.substring("vertex", len(ARTIST_PREFIX) + 1, 1 << 20).alias("artist_id"),
-        F.substring("label", len(ARTIST_PREFIX) + 1, 1 << 20).alias("component"),
+        F.expr(f"substring(vertex, {len(ARTIST_PREFIX) + 1})").alias("artist_id"),
+        F.expr(f"substring(label, {len(ARTIST_PREFIX) + 1})").alias("component"),
     )
     sizes = artists.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return artists.join(sizes, "component").select("artist_id", "component", "size")
@@ -123,4 +134,4 @@ def track_rank(added_to: DataFrame, damping: float = 0.85) -> DataFrame:
     )
     ranks = pagerank(edges, damping=damping)
     return ranks.filter(F.col("vertex").startswith(TRACK_PREFIX)).select(
-        F.substring("vertex", len(TRACK_PREFIX) + 1, 1 << 20).alias("track_id"), "rank")
+        F.expr(f"substring(vertex, {len(TRACK_PREFIX) + 1})").alias("track_id"), "rank")

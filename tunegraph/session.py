@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins from runtime sizes,
 # coalesces small shuffle partitions and splits skewed join partitions (one market
@@ -65,3 +65,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
         while base.startswith("//"):
             base = base[1:]
     return os.path.join(base, "runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame to a fresh folder shared by all executors and read it back.
+
+    The result has no lineage and its true size is known to the planner.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/stored/{purpose}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
