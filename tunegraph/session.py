@@ -70,8 +70,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to a fresh folder shared by all executors and read it back.
 
-    The result has no lineage and its true size is known to the planner.
+    The result has no lineage and its true size is known to the planner. Spark deletes the
+    shuffle files of a finished plan only once the JVM collects its objects, so that is asked for
+    here; otherwise the disks hold the shuffles of all steps of a long job.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/stored/{purpose}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
