@@ -22,6 +22,7 @@ SAMPLE_TEXT_CHARS = 6000
 SAMPLE_CHARS = 20_000
 PIECE = 256
 UNKNOWN = "und"
+_NOTHING: dict = {}  # after a character that the known text lacks
 _LETTER_RUNS = re.compile(r"[^\W\d_]+").findall
 
 
@@ -73,7 +74,7 @@ def phrases(text: str, start: dict, most: float = float("inf")) -> float:
             state = state.get(char)
             if state is None:
                 count += 1
-                state = start.get(char, start)
+                state = start.get(char, _NOTHING)
         if count > most:
             return count * len(text) / min(begin + PIECE, len(text))
     return count
