@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 PROJECT_TABLES = [
-    "playlist_tracks", "playlist_pages", "audio_features", "featured_playlists", "country_codes",
+    "playlist_tracks", "playlist_pages", "playlist_fetches", "audio_features", "featured_playlists", "country_codes",
 ]
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MAX_DOUBLE = 1.7976931348623157e308
+# Plain decimal text. A cast alone would also take type suffixes and hexadecimal digits: '1d', '0x1p3'.
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -21,8 +23,7 @@ def _col(c: str | Column) -> Column:
 def text_to_double(c: str | Column) -> Column:
     """Decimal text as a double; empty, NaN, infinite or non-numeric text gives null."""
     d = _col(c).try_cast("double")
-    # NaN compares greater than every number, so the range test also drops it.
-    return F.when(d.between(-_MAX_DOUBLE, _MAX_DOUBLE), d)
+    return F.when(_col(c).cast("string").rlike(_DECIMAL) & d.between(-_MAX_DOUBLE, _MAX_DOUBLE), d)
 
 
 def text_to_bigint(c: str | Column) -> Column:

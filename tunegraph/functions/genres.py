@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # Characters the graph loader deletes from genre text before splitting it on commas.
 LEGACY_DELETED_CHARS = "[]'"
 
-# One quoted list item: single-quoted, or double-quoted when it holds an apostrophe.
-_QUOTED_ITEM = "'[^']*'|\"[^\"]*\""
+# One quoted list item: single-quoted, or double-quoted when it holds an apostrophe; a backslash
+# before a character takes it as it is.
+_QUOTED_ITEM = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
 
 
 def _col(c: str | Column) -> Column:
@@ -35,6 +36,7 @@ def parse_genres_trimmed(c: str | Column) -> Column:
     items = F.regexp_extract_all(_col(c), F.lit(_QUOTED_ITEM), F.lit(0))
     unquoted = F.transform(
         items,
-        lambda x: F.regexp_replace(F.substring(x, 2, F.length(x) - 2), r"^\s+|\s+$", ""),
+        lambda x: F.regexp_replace(F.regexp_replace(
+            F.substring(x, 2, F.length(x) - 2), r"\\(.)", "$1"), r"(?U)^\s+|\s+$", ""),
     )
     return F.filter(unquoted, lambda x: x != "")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegraph.operators import (
-    analytics, approx, catalog_stats, cleaning, graph_algorithms, ingest, models, pairs, quality,
-    neighbors, set_similarity,
+    analytics, approx, catalog_stats, cleaning, graph_algorithms, ingest, market_history,
+    models, neighbors, pairs, quality, set_similarity,
 )
 from tunegraph.plans import store as graph_store
 from tunegraph.plans.graph import CatalogGraph
@@ -298,6 +298,19 @@ def market_batch_summary(spark: SparkSession, path: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_distinct("batch_id").alias("batches"))
 
 
+# ------------------------------------------------------------------ market history
+def playlist_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market_history.playlist_churn(tables.playlist_fetches(spark, data_dir))
+
+
+def market_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market_history.market_lead_lag(tables.playlist_tracks(spark, data_dir))
+
+
+def song_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market_history.song_releases(catalog_graph(spark, data_dir))
+
+
 # ------------------------------------------------------------------ catalog statistics
 def popularity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_stats.popularity_drift(tables.playlist_tracks(spark, data_dir))

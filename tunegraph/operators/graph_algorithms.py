@@ -10,6 +10,8 @@ per round; no vertex data goes to the Spark driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,7 +87,7 @@ def artist_playlist_components(artist_playlists: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5,
-             max_rounds: int = 300, check_every: int = 8) -> DataFrame:
+             check_every: int = 8) -> DataFrame:
     """(vertex, rank) of the undirected graph, uniform teleport over all N vertices.
 
     r(v) = (1 - d) / N + d * sum over neighbours u of r(u) / deg(u); ranks sum to 1.
@@ -103,9 +105,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5,
     ranks = deg.select(
         "vertex", (F.lit(base) + F.lit(damping) * F.col("deg") / F.lit(float(ends))).alias("rank"), "deg",
     ).checkpoint()
-    for i in range(1, max_rounds + 1):
-        checking = i % check_every == 0 or i == max_rounds
-        if checking and i > 1:
+    for i in count(1):
+        checking = i % check_every == 0
+        if checking:
             # The round compared against is stored first, so the check reads it
             # back instead of recomputing the rounds since the last checkpoint.
             ranks = ranks.checkpoint()

@@ -56,8 +56,10 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.covar_pop("a", "b").alias("c"),
         F.stddev_pop("a").alias("sa"),
         F.stddev_pop("b").alias("sb"),
+        # Merged partial deviations of a constant column can be a little over zero.
+        (F.min("a") < F.max("a")).alias("a_varies"), (F.min("b") < F.max("b")).alias("b_varies"),
     )
-    usable = (F.col("n") >= 2) & (F.col("sa") > 0) & (F.col("sb") > 0)
+    usable = (F.col("n") >= 2) & F.col("a_varies") & F.col("b_varies") & (F.col("sa") > 0) & (F.col("sb") > 0)
     r = F.when(
         usable,
         F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(

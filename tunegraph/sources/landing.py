@@ -24,6 +24,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "multiLine": "true",  # quoted text may hold line breaks
 }
 
 

@@ -24,6 +24,10 @@ def playlist_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "playlist_pages")
 
 
+def playlist_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "playlist_fetches")
+
+
 def audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "audio_features")
 
