@@ -22,7 +22,7 @@ SAMPLE_TEXT_CHARS = 6000
 SAMPLE_CHARS = 20_000
 PIECE = 256
 UNKNOWN = "und"
-_NOTHING: dict = {}  # after a character that the known text lacks
+_NOTHING: dict = {}  # before the first phrase, and after a character that the known text lacks
 _LETTER_RUNS = re.compile(r"[^\W\d_]+").findall
 
 
@@ -68,7 +68,7 @@ def phrases(text: str, start: dict, most: float = float("inf")) -> float:
 
     Once there are more than `most`, the rest is taken to need as many for its length.
     """
-    count, state = 1, start
+    count, state = 0, _NOTHING
     for begin in range(0, len(text), PIECE):
         for char in text[begin:begin + PIECE]:
             state = state.get(char)
