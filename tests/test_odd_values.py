@@ -49,8 +49,8 @@ def test_long_chain_is_one_component(spark):
 
 
 def test_null_and_repeated_node_keys_are_reported(spark):
-    genres = spark.createDataFrame([("pop",), ("pop",), (None,), ("rock",)], "genre string")
-    assert {tuple(r) for r in key_violations({"genres": genres}).collect()} == {("genres", "pop", 2), ("genres", None, 1)}
+    genres = spark.createDataFrame([("pop",), ("pop",), (None,), ("rock",)], "genre_name string")
+    assert {tuple(r) for r in key_violations({"node_genres": genres}).collect()} == {("node_genres", "pop", 2), ("node_genres", None, 1)}
     with pytest.raises(KeyViolation):
-        assert_unique_keys({"genres": genres})
-    assert_unique_keys({"genres": genres.where("genre = 'rock'")})
+        assert_unique_keys({"node_genres": genres})
+    assert_unique_keys({"node_genres": genres.where("genre_name = 'rock'")})
