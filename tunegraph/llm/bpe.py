@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-KEPT_WORDS = 1 << 19
+KEPT_WORDS = 1 << 18
 _NEVER = float("inf")
 _WORD_END = "\n"
 # What the usual split pattern finds in lower-case text of these letters, digits and ASCII signs; much faster.
@@ -65,7 +65,7 @@ class CompatibleTokens(dict):
         self._tokenizer = tokenizer
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
-        if len(self) >= 2 * KEPT_WORDS:
+        if len(self) >= KEPT_WORDS:
             self.clear()
         found = self[pair] = self._tokenizer.first_merge(*pair) == _NEVER
         return found

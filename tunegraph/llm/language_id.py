@@ -91,7 +91,7 @@ def closest_languages(text: str, automata: list[tuple[str, dict]]) -> list[tuple
     return sorted(found)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _automata(samples: tuple[tuple[str, str], ...]) -> list[tuple[str, dict]]:
     """Built once in each Python process."""
     return [(lang, suffix_automaton(text)) for lang, text in samples]
@@ -135,4 +135,5 @@ def identify(text: Column | str, samples: tuple[tuple[str, str], ...]) -> Column
             scores.append(1 - needed[0][0] / needed[1][0] if len(needed) > 1 else 1.0)
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return language(text)
+    # Otherwise a filter on the result would have every text read twice.
+    return language.asNondeterministic()(text)
