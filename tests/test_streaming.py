@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tests.frames import assert_matches_sql
 from tunegraph.plans import graph_sql
 from tunegraph.plans import store as graph_store
+from tunegraph.plans.graph import CatalogGraph
+from tunegraph.plans.load import TABLE_NAMES, load_graph
 from tunegraph.sources import tables
 from tunegraph.streaming import genre_totals, graph_upsert
 
@@ -42,6 +44,34 @@ def test_upsert_resumes_and_equals_one_shot_load(spark, odd_dir):
         assert_matches_sql(graph_store.read_table(spark, store, name), odd_dir, sql)
 
 
+def test_stream_continues_a_loaded_graph(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="continue-")
+    landing, store, whole, ckpt = (os.path.join(work, x) for x in ("landing", "graph", "whole", "ckpt"))
+    rows = tables.playlist_tracks(spark, odd_dir)
+    cut = rows.approxQuantile("index", [0.5], 0.0)[0]
+    order = graph_upsert.stream_order()
+    load_graph(CatalogGraph(rows.filter(F.col("index") <= cut), order), store)
+    _stage(rows.filter(F.col("index") > cut), landing, 2)
+    graph_upsert.run_incremental_upsert(spark, landing, store, ckpt)
+    load_graph(CatalogGraph(rows, order), whole)
+    for name in TABLE_NAMES:
+        found, expected = (graph_store.read_table(spark, s, name) for s in (store, whole))
+        found = found.select(*expected.columns)
+        assert found.exceptAll(expected).union(expected.exceptAll(found)).isEmpty(), name
+
+
+def test_fresh_checkpoint_on_a_used_store_loses_nothing(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="fresh-")
+    rows = tables.playlist_tracks(spark, odd_dir)
+    cut = rows.approxQuantile("index", [0.5], 0.0)[0]
+    for name, part in [("a", F.col("index") <= cut), ("b", F.col("index") > cut)]:
+        landing = os.path.join(work, f"landing-{name}")
+        _stage(rows.filter(part), landing, 1)
+        totals = genre_totals.run_genre_totals(
+            spark, landing, os.path.join(work, "store"), os.path.join(work, f"ckpt-{name}"))
+    assert_matches_sql(totals, odd_dir, graph_sql.GENRE_SONG_COUNT_SQL)
+
+
 def test_replayed_batch_changes_nothing(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="replay-")
     store = os.path.join(work, "genres")

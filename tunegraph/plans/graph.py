@@ -62,13 +62,20 @@ class CatalogGraph:
         )
 
     @cached_property
-    def tracks(self) -> DataFrame:
-        """One typed record per track from its first row, with that row's relative tempo."""
+    def track_first_rows(self) -> DataFrame:
+        """The typed first row of each track, with the market playlist it stood in."""
         values = ["track_name", "artist_id", "album_id", "index", *TYPED_COLUMNS, "genres",
                   "country_code", "playlist_id"]
-        first = first_by_key(self.typed, ["track_id"], values, self.order)
-        floors = playlist_tempo_floor(self.rows)
-        return first.join(floors, ["country_code", "playlist_id"], "left").withColumn(
+        return first_by_key(self.typed, ["track_id"], values, self.order)
+
+    @cached_property
+    def tempo_floors(self) -> DataFrame:
+        return playlist_tempo_floor(self.rows)
+
+    @cached_property
+    def tracks(self) -> DataFrame:
+        """One typed record per track from its first row, with that row's relative tempo."""
+        return self.track_first_rows.join(self.tempo_floors, ["country_code", "playlist_id"], "left").withColumn(
             "norm_tempo", relative_tempo(F.col("tempo"), F.col("min_tempo"))
         ).select(*TRACK_NODE_COLUMNS)
 
@@ -80,8 +87,9 @@ class CatalogGraph:
         shuffles one id per track, not the whole typed record. Once the track table
         is stored, it is read instead.
         """
-        if "tracks" in self.stored:
-            return self.tracks.select("track_id", *values)
+        for table in ("tracks", "track_first_rows"):
+            if table in self.stored:
+                return getattr(self, table).select("track_id", *values)
         return first_by_key(self.typed, ["track_id"], list(values), self.order)
 
     @cached_property

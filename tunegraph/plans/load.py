@@ -13,6 +13,7 @@ slots left idle by the tail of a long one.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -45,10 +46,14 @@ EDGE_ORDER = [
 ]
 TABLE_NAMES = [n for n, _ in NODE_ORDER] + [n for n, _ in EDGE_ORDER]
 
+# Kept so that later rows can be added to a stored graph: first rows of tracks, least tempo of playlists.
+TRACK_FIRST = "state_track_first"
+FLOORS = "state_playlist_floors"
+
 # Write levels: a table reads only tables of earlier levels (or the rows).
 NODE_LEVELS = [
-    ["node_playlists", "node_tracks", "node_artists", "node_albums", "node_countries"],
-    ["node_genres"],
+    [TRACK_FIRST, FLOORS, "node_playlists", "node_artists", "node_albums", "node_countries"],
+    ["node_tracks", "node_genres"],
 ]
 EDGE_LEVELS = [
     ["edge_performs", "edge_creates", "edge_contains", "edge_added_to", "edge_popular_in",
@@ -56,7 +61,9 @@ EDGE_LEVELS = [
     ["edge_country_tracks", "edge_artist_playlists"],
     ["edge_country_genre"],
 ]
-_ATTRIBUTES = dict(NODE_ORDER + EDGE_ORDER)
+# The table written last: a load or micro-batch that finished it has finished all tables.
+LAST_TABLE = EDGE_LEVELS[-1][-1]
+_ATTRIBUTES = dict(NODE_ORDER + EDGE_ORDER) | {TRACK_FIRST: "track_first_rows", FLOORS: "tempo_floors"}
 
 
 def table_counts(spark, store: str, names: list[str] = TABLE_NAMES) -> DataFrame:
@@ -69,12 +76,12 @@ def table_counts(spark, store: str, names: list[str] = TABLE_NAMES) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
-def _store_level(g: CatalogGraph, store: str, names: list[str]) -> None:
+def _store_level(g: CatalogGraph, store: str, names: list[str], tag: str) -> None:
     """Write the tables of one level concurrently; the first failure is raised."""
     # Plans are built on this thread, so lazy graph attributes are resolved once.
     frames = {name: getattr(g, _ATTRIBUTES[name]) for name in names}
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        done = [pool.submit(graph_store.write_table, frames[name], store, name) for name in names]
+        done = [pool.submit(graph_store.write_table, frames[name], store, name, tag) for name in names]
         for future in done:
             future.result()
     for name in names:
@@ -105,10 +112,11 @@ def stored_graph(spark: SparkSession, store: str) -> CatalogGraph:
 
 def load_graph(g: CatalogGraph, store: str, check_keys: bool = True) -> DataFrame:
     """Write the six node and nine edge tables to ``store``; return their stored row counts."""
+    tag = uuid.uuid4().hex
     for level in NODE_LEVELS:
-        _store_level(g, store, level)
+        _store_level(g, store, level, tag)
     if check_keys:
         assert_unique_keys({name: getattr(g, attr) for name, attr in NODE_ORDER})
     for level in EDGE_LEVELS:
-        _store_level(g, store, level)
+        _store_level(g, store, level, tag)
     return table_counts(g.rows.sparkSession, store)

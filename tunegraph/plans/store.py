@@ -1,6 +1,6 @@
 """Stored graph: one folder per node or edge table, holding immutable versions.
 
-Replacing a table writes a new version folder (``<store>/<name>/v<sequence>``);
+Replacing a table writes a new version folder (``<store>/<name>/v<sequence>-<tag>``);
 readers take the latest version that finished (has a ``_SUCCESS`` marker). Nothing
 is deleted, so a reader never sees a half-replaced table and a failed write leaves
 the previous version current. Old versions can be expired by the store's owner.
@@ -9,7 +9,6 @@ the previous version current. Old versions can be expired by the store's owner.
 from __future__ import annotations
 
 import os
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,22 +44,24 @@ def versions(spark: SparkSession, store: str, name: str) -> list[str]:
     return [v for v in found if path_exists(spark, os.path.join(base, v, "_SUCCESS"))]
 
 
-def batch_version(batch_id: int) -> str:
-    """Version-name prefix of the state written by stream micro-batch ``batch_id``."""
-    return f"v{batch_id:020d}"
+def version_tag(version: str) -> str:
+    """What a version's name says about its writer: the load or micro-batch it belongs to."""
+    return version.partition("-")[2]
 
 
-def version_before(spark: SparkSession, store: str, name: str, batch_id: int) -> str | None:
-    """Path of the newest finished version written by a micro-batch before ``batch_id``."""
-    prefix = batch_version(batch_id)
-    found = [v for v in versions(spark, store, name) if v < prefix]
-    return os.path.join(table_dir(store, name), found[-1]) if found else None
+def batch_tag(spark: SparkSession, batch_id: int) -> str:
+    """Names one micro-batch of one stream.
+
+    A stream restarted from its checkpoint keeps its id, so a replayed batch has the same tag. A stream
+    with a fresh checkpoint counts from 0 again but has another id, so its batches are new ones.
+    """
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "no-stream"
+    return f"{stream}-{batch_id}"
 
 
-def batch_done(spark: SparkSession, store: str, name: str, batch_id: int) -> bool:
-    """Whether micro-batch ``batch_id`` already finished a version of table ``name``."""
-    prefix = batch_version(batch_id)
-    return any(v.startswith(prefix) for v in versions(spark, store, name))
+def finished_tags(spark: SparkSession, store: str, name: str) -> set[str]:
+    """Tags of all loads and micro-batches that finished a version of table ``name``."""
+    return {version_tag(v) for v in versions(spark, store, name)}
 
 
 def clustered_for_write(df: DataFrame, column: str) -> DataFrame:
@@ -74,14 +75,21 @@ def clustered_for_write(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
 
-def write_batch_version(df: DataFrame, store: str, name: str, batch_id: int,
-                        partition_by: str | None = None) -> str:
-    """Write micro-batch ``batch_id``'s version of a table.
+def latest_version_path(spark: SparkSession, store: str, name: str) -> str | None:
+    found = versions(spark, store, name)
+    return os.path.join(table_dir(store, name), found[-1]) if found else None
+
+
+def write_table(df: DataFrame, store: str, name: str, tag: str = "",
+                partition_by: str | None = None) -> str:
+    """Write a new version of table ``name``; it becomes current once complete.
 
-    A re-run of a batch after a failure writes a fresh attempt folder; an unfinished
-    attempt is never read (no ``_SUCCESS``), so nothing has to be deleted.
+    Loads and streams share one increasing sequence, so each continues what the other stored. A run
+    repeated after a failure writes a fresh folder; an unfinished one is never read, so nothing has to
+    be deleted. A table has one writer at a time.
     """
-    path = os.path.join(table_dir(store, name), f"{batch_version(batch_id)}-{uuid.uuid4().hex[:8]}")
+    taken = [int(v[1:21]) for v in list_children(df.sparkSession, table_dir(store, name)) if v.startswith("v")]
+    path = os.path.join(table_dir(store, name), f"v{max(taken, default=0) + 1:020d}-{tag or uuid.uuid4().hex}")
     if partition_by:
         df = clustered_for_write(df, partition_by)
     writer = df.write.mode("error")
@@ -91,18 +99,6 @@ def write_batch_version(df: DataFrame, store: str, name: str, batch_id: int,
     return path
 
 
-def latest_version_path(spark: SparkSession, store: str, name: str) -> str | None:
-    found = versions(spark, store, name)
-    return os.path.join(table_dir(store, name), found[-1]) if found else None
-
-
-def write_table(df: DataFrame, store: str, name: str) -> str:
-    """Write a new version of table ``name``; it becomes current once complete."""
-    path = os.path.join(table_dir(store, name), f"v{time.time_ns():020d}")
-    df.write.mode("error").parquet(path)
-    return path
-
-
 def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     path = latest_version_path(spark, store, name)
     if path is None:

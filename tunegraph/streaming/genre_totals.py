@@ -1,8 +1,10 @@
 """Running song count per genre over a stream of collected rows.
 
 Each track counts once, with the genre text of its first row (earliest landed_at,
-then lowest index). The set of tracks already counted is kept as state, so a
-repeated row or a later row of a known track adds nothing. A micro-batch first
+then lowest index). The tracks already counted are kept as state, so a
+repeated row or a later row of a known track adds nothing; each micro-batch adds a
+version with its new tracks only, and the versions of all finished batches together
+are the state, so none of them may be expired. A micro-batch first
 reduces itself to one row per track (partial aggregation, so a hit track's many
 rows never meet in one task), drops tracks already seen, and adds the new tracks'
 genres to the stored totals.
@@ -24,24 +26,24 @@ TOTALS = "genre_totals"
 
 def count_batch(rows: DataFrame, batch_id: int, store: str) -> None:
     spark = rows.sparkSession
-    if graph_store.batch_done(spark, store, TOTALS, batch_id):
+    tag = graph_store.batch_tag(spark, batch_id)
+    finished = graph_store.finished_tags(spark, store, TOTALS)
+    if tag in finished:
         return
     order = F.struct(F.col("landed_at"), F.col("index"))
-    first = first_by_key(rows, ["track_id"], ["genre"], order)
-    prev_seen = graph_store.version_before(spark, store, SEEN, batch_id)
-    new = first if prev_seen is None else first.join(
-        spark.read.parquet(prev_seen), "track_id", "left_anti")
-    if not graph_store.batch_done(spark, store, SEEN, batch_id):
-        seen = new.select("track_id") if prev_seen is None else \
-            spark.read.parquet(prev_seen).unionByName(new.select("track_id"))
-        graph_store.write_batch_version(seen, store, SEEN, batch_id)
+    new = first_by_key(rows, ["track_id"], ["genre"], order)
+    seen = [f"{graph_store.table_dir(store, SEEN)}/{v}" for v in graph_store.versions(spark, store, SEEN)
+            if graph_store.version_tag(v) in finished]
+    if seen:
+        new = new.join(spark.read.schema("track_id string").parquet(*seen), "track_id", "left_anti")
+    if tag not in graph_store.finished_tags(spark, store, SEEN):
+        graph_store.write_table(new.select("track_id"), store, SEEN, tag)
     counts = new.select(F.explode(parse_genres_legacy("genre")).alias("genre")).groupBy(
         "genre").agg(F.count(F.lit(1)).alias("total_songs"))
-    prev_totals = graph_store.version_before(spark, store, TOTALS, batch_id)
-    if prev_totals is not None:
-        counts = spark.read.parquet(prev_totals).unionByName(counts).groupBy("genre").agg(
+    if finished:
+        counts = graph_store.read_table(spark, store, TOTALS).unionByName(counts).groupBy("genre").agg(
             F.sum("total_songs").alias("total_songs"))
-    graph_store.write_batch_version(counts, store, TOTALS, batch_id)
+    graph_store.write_table(counts, store, TOTALS, tag)
 
 
 def run_genre_totals(spark: SparkSession, landing_dir: str, store: str, checkpoint: str,

@@ -8,9 +8,12 @@ tempo depends on the slowest track of its market playlist over *all* rows, so th
 per-playlist tempo floors are kept as state and track nodes are re-derived from
 them; the final tables equal a one-shot load over all rows.
 
+The store may be empty, come from ``load_graph``, or from another stream.
+
 Exactly-once: the stream's checkpoint records finished batches, and every table
-version is named by its batch id, so a batch replayed after a crash skips the
-tables it already finished and rewrites only the rest (in new attempt folders).
+version names its stream and batch, so a batch replayed after a crash skips the
+tables it already finished and rewrites only the rest (in new folders). It builds on
+the last load or batch that finished all tables.
 """
 
 from __future__ import annotations
@@ -21,16 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunegraph.operators.cleaning import playlist_tempo_floor, relative_tempo
-from tunegraph.operators.first_wins import first_by_key
+from tunegraph.operators.cleaning import relative_tempo
 from tunegraph.plans import store as graph_store
 from tunegraph.plans.graph import CatalogGraph
-from tunegraph.plans.load import table_counts
-from tunegraph.schemas import PLAYLIST_TRACKS_SCHEMA, TRACK_NODE_COLUMNS, TYPED_COLUMNS
-
-# Tables kept only as state: first-row track attributes and per-playlist tempo floors.
-TRACK_FIRST = "state_track_first"
-FLOORS = "state_playlist_floors"
+from tunegraph.plans.load import FLOORS, LAST_TABLE, TRACK_FIRST, table_counts
+from tunegraph.schemas import PLAYLIST_TRACKS_SCHEMA, TRACK_NODE_COLUMNS
 
 
 def stream_order() -> Column:
@@ -41,11 +39,19 @@ class _BatchWriter:
     """Writes this batch's version of each table once and hands back the stored copy."""
 
     def __init__(self, spark: SparkSession, store: str, batch_id: int):
-        self.spark, self.store, self.batch_id = spark, store, batch_id
+        self.spark, self.store = spark, store
+        self.tag = graph_store.batch_tag(spark, batch_id)
+        self.complete = graph_store.finished_tags(spark, store, LAST_TABLE)
 
     def previous(self, name: str) -> DataFrame | None:
-        path = graph_store.version_before(self.spark, self.store, name, self.batch_id)
-        return self.spark.read.parquet(path) if path else None
+        """The table as the last complete load or batch left it; None in an empty store."""
+        found = [v for v in graph_store.versions(self.spark, self.store, name)
+                 if graph_store.version_tag(v) in self.complete - {self.tag}]
+        if not found:
+            if self.complete - {self.tag}:
+                raise ValueError(f"{self.store} has a graph without table {name}; load it again")
+            return None
+        return self.spark.read.parquet(f"{graph_store.table_dir(self.store, name)}/{found[-1]}")
 
     def put_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write tables that do not read each other as concurrent jobs; stored copies back."""
@@ -54,11 +60,11 @@ class _BatchWriter:
             return {name: f.result() for name, f in futures.items()}
 
     def put(self, name: str, df: DataFrame) -> DataFrame:
-        if not graph_store.batch_done(self.spark, self.store, name, self.batch_id):
-            graph_store.write_batch_version(df, self.store, name, self.batch_id)
-        found = [v for v in graph_store.versions(self.spark, self.store, name)
-                 if v.startswith(graph_store.batch_version(self.batch_id))]
-        return self.spark.read.parquet(f"{graph_store.table_dir(self.store, name)}/{found[-1]}")
+        done = [v for v in graph_store.versions(self.spark, self.store, name)
+                if graph_store.version_tag(v) == self.tag]
+        path = f"{graph_store.table_dir(self.store, name)}/{done[-1]}" if done else \
+            graph_store.write_table(df, self.store, name, self.tag)
+        return self.spark.read.parquet(path)
 
 
 def _add_new(old: DataFrame | None, new: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -79,9 +85,9 @@ def upsert_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     spark = batch.sparkSession
     rows = batch.persist()
     try:
-        if rows.isEmpty():
-            return
         w = _BatchWriter(spark, store, batch_id)
+        if rows.isEmpty() or w.tag in w.complete:
+            return
         g = CatalogGraph(rows, stream_order())
         level: dict[str, DataFrame] = {}
 
@@ -92,15 +98,13 @@ def upsert_batch(batch: DataFrame, batch_id: int, store: str) -> None:
             return added
 
         # -- level 1: state, nodes and memberships from the batch and previous versions
-        values = ["track_name", "artist_id", "album_id", "index", *TYPED_COLUMNS, "genres",
-                  "country_code", "playlist_id"]
-        batch_first = first_by_key(g.typed, ["track_id"], values, stream_order())
+        batch_first = g.track_first_rows
         old_first = w.previous(TRACK_FIRST)
         level[TRACK_FIRST] = _add_new(old_first, batch_first, ["track_id"])[0]
         new_tracks = batch_first if old_first is None else batch_first.join(
             old_first.select("track_id"), "track_id", "left_anti")
 
-        floors = playlist_tempo_floor(rows)
+        floors = g.tempo_floors
         old_floors = w.previous(FLOORS)
         if old_floors is not None:
             floors = old_floors.unionByName(floors).groupBy("country_code", "playlist_id").agg(

@@ -24,15 +24,16 @@ ROWS = "flat_rows"
 def ingest_batch(pages: DataFrame, batch_id: int, features: DataFrame, countries: DataFrame,
                  store: str) -> None:
     spark = pages.sparkSession
-    if graph_store.batch_done(spark, store, ROWS, batch_id):
+    tag = graph_store.batch_tag(spark, batch_id)
+    if tag in graph_store.finished_tags(spark, store, ROWS):
         return
-    if not graph_store.batch_done(spark, store, PAGES_STATE, batch_id):
-        prev = graph_store.version_before(spark, store, PAGES_STATE, batch_id)
-        merged = pages if prev is None else spark.read.parquet(prev).unionByName(pages)
-        graph_store.write_batch_version(ingest.latest_pages(merged), store, PAGES_STATE, batch_id)
+    if tag not in graph_store.finished_tags(spark, store, PAGES_STATE):
+        known = graph_store.latest_version_path(spark, store, PAGES_STATE)
+        merged = spark.read.parquet(known).unionByName(pages) if known else pages
+        graph_store.write_table(ingest.latest_pages(merged), store, PAGES_STATE, tag)
     state = graph_store.read_table(spark, store, PAGES_STATE)
     rows = ingest.build_flat_rows(state, features, countries)
-    graph_store.write_batch_version(rows, store, ROWS, batch_id, partition_by="country_code")
+    graph_store.write_table(rows, store, ROWS, tag, partition_by="country_code")
 
 
 def run_page_ingest(spark: SparkSession, landing_dir: str, features: DataFrame, countries: DataFrame,
