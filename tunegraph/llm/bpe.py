@@ -15,7 +15,6 @@ import json
 import os
 import re
 import struct
-from functools import lru_cache
 from itertools import pairwise
 from unicodedata import normalize
 
@@ -26,6 +25,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunegraph.llm.held import held
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 KEPT_WORDS = 1 << 18
 _NEVER = float("inf")
@@ -199,10 +200,9 @@ class BpeTokenizer:
         return self._buffer[places[:-1]].tobytes()
 
 
-@lru_cache(maxsize=4)
 def tokenizer(path: str) -> BpeTokenizer:
     """The tokenizer of a file, loaded once in each Python process."""
-    return BpeTokenizer(path)
+    return held(("tokenizer", path), lambda: BpeTokenizer(path))
 
 
 def tokenizer_file(path: str | None = None) -> str:

@@ -11,12 +11,13 @@ language, cut to `SAMPLE_CHARS` characters together, so that all languages know
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunegraph.llm.held import held
+
 SAMPLE_ROWS = 64
 SAMPLE_TEXT_CHARS = 6000
 SAMPLE_CHARS = 20_000
@@ -91,10 +92,9 @@ def closest_languages(text: str, automata: list[tuple[str, dict]]) -> list[tuple
     return sorted(found)
 
 
-@lru_cache(maxsize=1)
 def _automata(samples: tuple[tuple[str, str], ...]) -> list[tuple[str, dict]]:
     """Built once in each Python process."""
-    return [(lang, suffix_automaton(text)) for lang, text in samples]
+    return held(("languages", samples), lambda: [(lang, suffix_automaton(text)) for lang, text in samples])
 
 
 def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
