@@ -11,6 +11,7 @@ from tests.frames import assert_matches_sql, run_sql
 from tunegraph import jobs
 from tunegraph.operators import catalog_stats_sql as CS
 from tunegraph.operators import pairs_sql as PS
+from tunegraph.operators.models import UNIT_RANGE_FEATURES
 from tunegraph.plans import graph_sql
 
 CASES = [
@@ -108,9 +109,16 @@ def test_clusters_assign_nearest_centre(spark, odd_dir):
     assert got.cluster.between(0, 7).all()
     assert (got.distance >= 0).all()
     tracks = run_sql(odd_dir, graph_sql.NODE_TRACKS_SQL)
-    from tunegraph.operators.models import UNIT_RANGE_FEATURES
     eligible = tracks.dropna(subset=UNIT_RANGE_FEATURES)
     assert set(got.track_id) == set(eligible.track_id)
+    placed = got.merge(eligible[["track_id", *UNIT_RANGE_FEATURES]], on="track_id")
+    points = placed[UNIT_RANGE_FEATURES].to_numpy(float)
+    centres = placed.groupby("cluster")[UNIT_RANGE_FEATURES].mean()
+    apart = ((points[:, None] - centres.to_numpy(float)[None]) ** 2).sum(axis=2) ** 0.5
+    own = apart[range(len(placed)), centres.index.get_indexer(placed.cluster)]
+    # A centre is the mean of its tracks, up to the last round's small move.
+    assert (own <= apart.min(axis=1) + 0.02).all()
+    assert (abs(own - placed.distance) < 0.02).all()
 
 
 def _union_find_components(pairs):

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tunegraph.functions.casts import is_bad_number, text_to_double
 from tunegraph.functions.genres import parse_genres_trimmed
+from tunegraph.operators.cleaning import typed_rows
 from tunegraph.operators.graph_algorithms import connected_components
 from tunegraph.operators.quality import KeyViolation, assert_unique_keys, key_violations
 from tunegraph.operators.stats import pairwise_correlation
 from tunegraph.schemas import RAW_TEXT_COLUMNS
-from tunegraph.sources import landing
+from tunegraph.sources import landing, tables
 
 
 def test_only_decimal_text_is_a_number(spark):
@@ -54,3 +55,12 @@ def test_null_and_repeated_node_keys_are_reported(spark):
     with pytest.raises(KeyViolation):
         assert_unique_keys({"node_genres": genres})
     assert_unique_keys({"node_genres": genres.where("genre_name = 'rock'")})
+
+
+def test_rows_without_an_index_and_json_arrays(spark, odd_dir, tmp_path):
+    rows = tables.playlist_tracks(spark, odd_dir).drop("index")
+    assert typed_rows(rows).where("index is not null").isEmpty()
+    # Made up for this test: one array over several lines.
+    (tmp_path / "rows.json").write_text('[\n {"track_id": "a",\n  "tempo": "90"},\n {"track_id": "b"}\n]')
+    found = landing.read_json_text(spark, str(tmp_path), ["track_id", "tempo"], arrays=True)
+    assert sorted(map(tuple, found.collect())) == [("a", "90"), ("b", None)]

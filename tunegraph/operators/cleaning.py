@@ -30,7 +30,12 @@ def typed_casts(rows: DataFrame) -> DataFrame:
 
 
 def typed_rows(rows: DataFrame) -> DataFrame:
-    """Ids and names as landed, typed attributes and the parsed genre list."""
+    """Ids and names as landed, typed attributes and the parsed genre list.
+
+    Rows collected without an ``index`` get a null one.
+    """
+    if "index" not in rows.columns:
+        rows = rows.withColumn("index", F.lit(None).cast("long"))
     exprs = typed_expressions()
     extra = ["landed_at"] if "landed_at" in rows.columns else []
     return rows.select(

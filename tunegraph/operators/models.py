@@ -38,20 +38,21 @@ def popularity_regression(g: CatalogGraph) -> DataFrame:
     terms = [("intercept", float(model.intercept))]
     terms += [(f, float(b)) for f, b in zip(REGRESSION_FEATURES, model.coefficients.toArray())]
     terms.append(("r2", float(model.summary.r2)))
-    return g.rows.sparkSession.createDataFrame(terms, "term string, coef double")
+    return data.sparkSession.createDataFrame(terms, "term string, coef double")
 
 
-def track_clusters(g: CatalogGraph, k: int = 8, seed: int = 7) -> DataFrame:
+def track_clusters(g: CatalogGraph, k: int = 8, seed: int = 7, max_rounds: int = 30) -> DataFrame:
     """Sound profiles: k-means over the seven unit-range features of every track node.
 
     Tracks missing any of the features are left out. Each track gets its cluster
-    and its distance to the cluster centre; centres are in the model, not collected.
+    and its distance to the cluster centre. Centres stop moving after at most ``max_rounds``
+    rounds; every track is then put to its nearest one.
     """
     data = g.first_track(UNIT_RANGE_FEATURES).dropna()
     assembled = VectorAssembler(inputCols=UNIT_RANGE_FEATURES, outputCol="features").transform(data)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster",
-                   initMode="k-means||", maxIter=30).fit(assembled)
-    centres = g.rows.sparkSession.createDataFrame(
+                   initMode="k-means||", maxIter=max_rounds).fit(assembled)
+    centres = data.sparkSession.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
         "cluster int, centre array<double>")
     scored = model.transform(assembled).join(F.broadcast(centres), "cluster")

@@ -55,21 +55,19 @@ def assert_unique_keys(node_tables: dict[str, DataFrame]) -> None:
 def key_conflicts(rows: DataFrame) -> DataFrame:
     """(entity, id, versions) for ids whose rows carry more than one attribute tuple.
 
-    Distinct (id, tuple) first, with partial aggregation, so a hit track held by
-    many rows is reduced to its few versions before the count.
+    One pass over the rows gives each id with its attributes. Distinct tuples come first, with
+    partial aggregation, so a hit track held by many rows is reduced to its few versions
+    before the count.
     """
-    parts = []
-    for entity, (key, attrs) in CONFLICT_ATTRIBUTES.items():
-        versions = (
-            rows.select(F.col(key).alias("id"), F.struct(*attrs).alias("v")).distinct()
-            .groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
-            .filter(F.col("versions") > 1)
-        )
-        parts.append(versions.select(F.lit(entity).alias("entity"), "id", "versions"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cells = F.array(*[
+        F.struct(F.lit(entity).alias("entity"), F.col(key).alias("id"), F.array(*attrs).alias("v"))
+        for entity, (key, attrs) in CONFLICT_ATTRIBUTES.items()
+    ])
+    return (
+        rows.select(F.inline(cells)).distinct()
+        .groupBy("entity", "id").agg(F.count(F.lit(1)).alias("versions"))
+        .filter(F.col("versions") > 1)
+    )
 
 
 def bad_row_reasons(rows: DataFrame, codes: DataFrame) -> DataFrame:

@@ -53,9 +53,13 @@ def convert_csv_to_json(spark: SparkSession, csv_path: str, json_path: str) -> N
     text.select(*keys).write.mode("error").option("ignoreNullFields", "false").json(json_path)
 
 
-def read_json_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_json_text(spark: SparkSession, path: str, columns: list[str], arrays: bool = False) -> DataFrame:
+    """JSON Lines as text columns; with ``arrays`` each file is one JSON array over several lines.
+
+    A file with an array can't be split, so it is read by one task; prefer JSON Lines for large files.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).option("multiLine", arrays).json(path)
 
 
 def append_by_market(rows: DataFrame, path: str, batch_id: str) -> None:
