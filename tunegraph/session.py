@@ -33,6 +33,14 @@ def build_session(app_name: str = "tunegraph", master: str | None = None,
     return builder.getOrCreate()
 
 
+def pass_long_rows(spark: SparkSession) -> None:
+    """From now on the session passes rows to Python a thousand at a time, not ten thousand.
+
+    Whole texts and what is made of them are long rows; each executor core holds such a batch several times.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by the cluster for checkpoints and stored tables.
 
