@@ -233,11 +233,26 @@ def decode(ids: Column | str, path: str | None = None) -> Column:
     return text_of(ids)
 
 
+def encode_and_decode(text: Column | str, path: str | None = None) -> Column:
+    """struct(token_ids, decoded) of a text column, so that one Python process per task holds the tokenizer."""
+    path = tokenizer_file(path)
+
+    @F.arrow_udf("token_ids binary, decoded string")
+    def coded(texts: pa.Array) -> pa.Array:
+        one = tokenizer(path)
+        ids = [one.encode(t.as_py()) for t in texts]
+        decoded = pa.array(map(one.decode, ids), pa.binary(), size=len(ids)).cast(pa.string())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["token_ids", "decoded"])
+
+    return coded(text)
+
+
 def with_tokens(docs: DataFrame, path: str | None = None, text_col: str = "text") -> DataFrame:
     """`docs` with token_ids, n_tokens and decoded for each whole text.
 
     Columns of these names are replaced; all other columns and repeated rows stay as they are.
     """
-    return (docs.withColumn("token_ids", encode(text_col, path))
-            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
-            .withColumn("decoded", decode("token_ids", path)))
+    coded = encode_and_decode(text_col, path)
+    return docs.withColumns({"token_ids": coded["token_ids"],
+                             "n_tokens": (F.octet_length(coded["token_ids"]) / 4).cast("long"),
+                             "decoded": coded["decoded"]})
