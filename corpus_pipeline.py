@@ -16,11 +16,12 @@ from tunegraph.llm.language_id import UNKNOWN, identify, language_samples
 from tunegraph.llm.line_dedup import without_repeated_lines
 from tunegraph.llm.mixing import mixing_plan, with_copies, word_count
 from tunegraph.llm.rows import packed, unpacked
-from tunegraph.session import stored
+from tunegraph.session import pass_long_rows, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without any letter or language, and set each document's language to the one found."""
+    pass_long_rows(spark)
     found = packed(docs, found=identify("text", language_samples(docs))).where(F.col("found.lang") != UNKNOWN)
     return unpacked(found, docs.columns, lang=F.col("found.lang"))
 
@@ -46,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the token ids of each text, their number, and the text they decode to."""
+    pass_long_rows(spark)
     return with_tokens(docs)
 
 
