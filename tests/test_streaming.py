@@ -5,16 +5,18 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.frames import assert_matches_sql
+from tunegraph.operators import ingest
 from tunegraph.plans import graph_sql
 from tunegraph.plans import store as graph_store
 from tunegraph.plans.graph import CatalogGraph
 from tunegraph.plans.load import TABLE_NAMES, load_graph
 from tunegraph.sources import tables
-from tunegraph.streaming import genre_totals, graph_upsert
+from tunegraph.streaming import genre_totals, graph_upsert, page_ingest
 
 
 def _stage(df, landing, parts):
@@ -83,3 +85,44 @@ def test_replayed_batch_changes_nothing(spark, odd_dir):
     genre_totals.count_batch(rows, 1, store)
     result = graph_store.read_table(spark, store, genre_totals.TOTALS)
     assert_matches_sql(result, odd_dir, graph_sql.GENRE_SONG_COUNT_SQL)
+
+
+def _same_rows(found, expected):
+    found = found.select(*expected.columns)
+    return found.exceptAll(expected).union(expected.exceptAll(found)).isEmpty()
+
+
+def _page_tables(spark, data_dir):
+    pages = tables.playlist_pages(spark, data_dir)
+    at = F.unix_micros("fetched_at")
+    cuts = pages.select(at.alias("at")).approxQuantile("at", [0.4, 0.7], 0.0)
+    parts = [pages.where(at <= cuts[0]), pages.where((at > cuts[0]) & (at <= cuts[1])), pages.where(at > cuts[1])]
+    return pages, parts, tables.audio_features(spark, data_dir), tables.country_codes(spark, data_dir)
+
+
+def test_page_ingest_resumes_from_its_checkpoint(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="pages-")
+    landing, store, ckpt = (os.path.join(work, x) for x in ("landing", "store", "ckpt"))
+    pages, parts, features, countries = _page_tables(spark, odd_dir)
+    for part in (parts[0], parts[1].union(parts[2])):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        found = page_ingest.run_page_ingest(spark, landing, features, countries, store, ckpt)
+    assert len(graph_store.versions(spark, store, page_ingest.ROWS)) == 2
+    assert _same_rows(found, ingest.build_flat_rows(pages, features, countries))
+
+
+def test_page_batch_that_failed_half_way_is_made_up_for(spark, odd_dir, monkeypatch):
+    store = os.path.join(tempfile.mkdtemp(prefix="pages-"), "store")
+    pages, parts, features, countries = _page_tables(spark, odd_dir)
+    page_ingest.ingest_batch(parts[0], 0, features, countries, store)
+    with monkeypatch.context() as broken:
+        broken.setattr(ingest, "build_flat_rows", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            page_ingest.ingest_batch(parts[1], 1, features, countries, store)
+    # Its pages have landed, its rows have not: readers still see the batch before it.
+    assert _same_rows(page_ingest.current_rows(spark, features, countries, store),
+                      ingest.build_flat_rows(parts[0], features, countries))
+    page_ingest.ingest_batch(parts[2], 2, features, countries, store)
+    page_ingest.ingest_batch(parts[1], 1, features, countries, store)
+    assert _same_rows(page_ingest.current_rows(spark, features, countries, store),
+                      ingest.build_flat_rows(pages, features, countries))

@@ -1,39 +1,70 @@
 """Continuous ingest of landed playlist pages into typed playlist-track rows.
 
-Pages arrive as a file stream in fetch order. The latest fetch of every
-(playlist_id, page) is kept as state; each micro-batch folds its pages into that
-state (a repeated copy changes nothing, a later fetch replaces the page) and
-re-derives the rows with the batch ingest plan, written partitioned by market.
-Tempo is normalized per market playlist, so a page that changes a playlist's
-slowest track changes the rows of its other pages too; deriving from the state
-keeps that exact.
+Pages arrive as a file stream in fetch order, and every micro-batch adds its pages to the store.
+Tempo is normalized per market playlist, so a page that changes a playlist's slowest track changes
+the rows of its other pages too. A micro-batch therefore derives all rows of the playlists it
+touches with the batch ingest plan, and of no others. The current rows of a playlist are those
+derived since its last page arrived. All versions together are the state, so none may be expired.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tunegraph.operators import ingest
 from tunegraph.plans import store as graph_store
 from tunegraph.schemas import PLAYLIST_PAGES_SCHEMA
 
-PAGES_STATE = "state_latest_pages"
+PAGES = "landed_pages"
 ROWS = "flat_rows"
 
 
+def _all_versions(spark: SparkSession, store: str, name: str, schema: StructType) -> DataFrame:
+    """Rows of all finished versions, each with the number of its batch."""
+    schema = StructType([*schema.fields, StructField("batch", IntegerType())])
+    paths = [f"{graph_store.table_dir(store, name)}/{v}" for v in graph_store.versions(spark, store, name)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+
+
+def _landed(spark: SparkSession, store: str) -> tuple[list[str], int]:
+    """Tags of all landed batches in order, and the number of the last one whose rows are stored."""
+    landed = [graph_store.version_tag(v) for v in graph_store.versions(spark, store, PAGES)]
+    return landed, max(map(landed.index, graph_store.finished_tags(spark, store, ROWS)), default=-1)
+
+
 def ingest_batch(pages: DataFrame, batch_id: int, features: DataFrame, countries: DataFrame,
                  store: str) -> None:
     spark = pages.sparkSession
     tag = graph_store.batch_tag(spark, batch_id)
-    if tag in graph_store.finished_tags(spark, store, ROWS):
+    landed, done = _landed(spark, store)
+    if tag not in landed:
+        graph_store.write_table(pages.withColumn("batch", F.lit(len(landed))), store, PAGES, tag)
+        landed.append(tag)
+    batch = landed.index(tag)
+    if batch <= done:
         return
-    if tag not in graph_store.finished_tags(spark, store, PAGES_STATE):
-        known = graph_store.latest_version_path(spark, store, PAGES_STATE)
-        merged = spark.read.parquet(known).unionByName(pages) if known else pages
-        graph_store.write_table(ingest.latest_pages(merged), store, PAGES_STATE, tag)
-    state = graph_store.read_table(spark, store, PAGES_STATE)
-    rows = ingest.build_flat_rows(state, features, countries)
-    graph_store.write_table(rows, store, ROWS, tag, partition_by="country_code")
+    known = _all_versions(spark, store, PAGES, PLAYLIST_PAGES_SCHEMA)
+    # Also those of earlier batches that failed after their pages had landed.
+    touched = known.where(F.col("batch") > done).select("playlist_id").distinct()
+    rows = ingest.build_flat_rows(known.drop("batch").join(touched, "playlist_id", "left_semi"), features, countries)
+    # The folders are named by a copy of the market, so that the files keep the column itself.
+    graph_store.write_table(rows.withColumns({"batch": F.lit(batch), "market": F.col("country_code")}),
+                            store, ROWS, tag, partition_by="market")
+
+
+def current_rows(spark: SparkSession, features: DataFrame, countries: DataFrame, store: str) -> DataFrame:
+    """Rows of all pages ingested so far (columns as the batch ingest)."""
+    no_pages = spark.createDataFrame([], PLAYLIST_PAGES_SCHEMA)
+    schema = ingest.build_flat_rows(no_pages, features, countries).schema
+    _, done = _landed(spark, store)
+    last_page = (_all_versions(spark, store, PAGES, PLAYLIST_PAGES_SCHEMA).where(F.col("batch") <= done)
+                 .groupBy("playlist_id").agg(F.max("batch").alias("touched")))
+    return (_all_versions(spark, store, ROWS, schema).join(last_page, "playlist_id")
+            .where(F.col("batch") >= F.col("touched")).select(*ingest.FLAT_ROW_COLUMNS))
 
 
 def run_page_ingest(spark: SparkSession, landing_dir: str, features: DataFrame, countries: DataFrame,
@@ -52,4 +83,4 @@ def run_page_ingest(spark: SparkSession, landing_dir: str, features: DataFrame,
         .start()
     )
     query.awaitTermination()
-    return graph_store.read_table(spark, store, ROWS).select(*ingest.FLAT_ROW_COLUMNS)
+    return current_rows(spark, features, countries, store)
