@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunegraph.functions.casts import is_bad_number, text_to_double
 from tunegraph.functions.genres import parse_genres_trimmed
+from tunegraph.operators.analytics import largest_first
 from tunegraph.operators.cleaning import typed_rows
 from tunegraph.operators.graph_algorithms import connected_components
 from tunegraph.operators.quality import KeyViolation, assert_unique_keys, key_violations
@@ -64,3 +65,9 @@ def test_rows_without_an_index_and_json_arrays(spark, odd_dir, tmp_path):
     (tmp_path / "rows.json").write_text('[\n {"track_id": "a",\n  "tempo": "90"},\n {"track_id": "b"}\n]')
     found = landing.read_json_text(spark, str(tmp_path), ["track_id", "tempo"], arrays=True)
     assert sorted(map(tuple, found.collect())) == [("a", "90"), ("b", None)]
+
+
+def test_largest_first_settles_ties_and_keeps_nulls_last(spark):
+    rows = spark.createDataFrame([("b", 2), ("x", None), ("c", 3), ("a", 2)], "name string, n int")
+    assert [r.name for r in largest_first(rows, "n").collect()] == ["c", "a", "b", "x"]
+    assert [r.name for r in largest_first(rows, "n", top=2).collect()] == ["c", "a"]

@@ -143,3 +143,13 @@ def view_country_genre(g: CatalogGraph) -> DataFrame:
         g.country_genre.join(g.countries, "country_code")
         .select("country_code", "country", F.col("genre_name").alias("genre"))
     )
+
+
+def largest_first(result: DataFrame, column: str, top: int | None = None) -> DataFrame:
+    """Any result sorted by a column from its largest value down, nulls last; only the first `top` rows if given.
+
+    Ties are sorted by the other columns, so the rows that `top` keeps are always the same.
+    """
+    others = [F.col(f"`{c}`") for c in result.columns if c != column]
+    ordered = result.orderBy(F.col(f"`{column}`").desc_nulls_last(), *others)
+    return ordered if top is None else ordered.limit(top)
