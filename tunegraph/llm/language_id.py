@@ -1,15 +1,19 @@
 """Tell a text's language by how few phrases of a known text it can be built from.
 
 For each language a suffix automaton holds every substring of some labelled text. A text is read
-once per language: each phrase is the longest match from where the last one ended. The language that
-needs the fewest phrases for the text's length wins. Labels, sources and ids play no part in it.
+once per language: each phrase is the longest match from where the last one ended. The language whose
+phrases cost least wins. Labels, sources and ids play no part in it.
 
-Only the labelled sample is bounded: `SAMPLE_ROWS` texts of at most `SAMPLE_TEXT_CHARS` characters per
-language, cut to `SAMPLE_CHARS` characters together, so that all languages know equally much.
+A phrase costs the logarithm of the known text's length, as it names a place there. A longer known text
+gives longer phrases, and each costs more, so languages with little and with much known text compare fairly.
+
+Only the labelled sample is bounded: the first `SAMPLE_TEXT_CHARS` characters, from the first letter on, of
+`SAMPLE_ROWS` texts per language, cut to `SAMPLE_CHARS` characters together.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 import pyarrow as pa
@@ -81,20 +85,26 @@ def phrases(text: str, start: dict, most: float = float("inf")) -> float:
     return count
 
 
-def closest_languages(text: str, automata: list[tuple[str, dict]]) -> list[tuple[float, str]]:
-    """(phrases, language), fewest first. The likeliest language by the text's first piece is read first,
-    so that the others can stop early; the winner always reads the whole text."""
-    order = sorted((phrases(text[:PIECE], start), lang, i) for i, (lang, start) in enumerate(automata))
+def phrase_cost(known: str) -> float:
+    """A very short known text has few phrases to offer, so that it counts as a tenth of a full sample."""
+    return math.log(max(len(known), SAMPLE_CHARS // 10))
+
+
+def closest_languages(text: str, automata: list[tuple[str, dict, float]]) -> list[tuple[float, str]]:
+    """(cost of all phrases, language), least first. The likeliest language by the text's first piece is read
+    first, so that the others can stop early; the winner always reads the whole text."""
+    order = sorted((phrases(text[:PIECE], start) * cost, lang, i) for i, (lang, start, cost) in enumerate(automata))
     least, found = float("inf"), []
     for _, lang, i in order:
-        found.append((phrases(text, automata[i][1], least), lang))
+        _, start, cost = automata[i]
+        found.append((phrases(text, start, least / cost) * cost, lang))
         least = min(least, found[-1][0])
     return sorted(found)
 
 
-def _automata(samples: tuple[tuple[str, str], ...]) -> list[tuple[str, dict]]:
+def _automata(samples: tuple[tuple[str, str], ...]) -> list[tuple[str, dict, float]]:
     """Built once in each Python process."""
-    return held(("languages", samples), lambda: [(lang, suffix_automaton(text)) for lang, text in samples])
+    return held(("languages", samples), lambda: [(lang, suffix_automaton(text), phrase_cost(text)) for lang, text in samples])
 
 
 def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -104,19 +114,18 @@ def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str
     Rows without a label, a text or any letter teach nothing. No usable row gives no languages.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "text")
-    rows = (labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
-            .where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= SAMPLE_TEXT_CHARS))
-            .where(F.col("text").rlike(r"\p{L}")).withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_ROWS)
+    piece = F.regexp_extract(text_col, rf"(?s)\p{{L}}.{{0,{SAMPLE_TEXT_CHARS - 1}}}", 0)
+    rows = (labelled.select(F.col(lang_col).alias("lang"), piece.alias("text"), F.col(id_col).alias("id"))
+            .where(F.col("lang").isNotNull() & (F.col("text") != ""))
+            .withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_ROWS)
             .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("n", "text"))).alias("texts")).orderBy("lang").collect())
-    found = [(r.lang, "".join(_plain(t.text) for t in r.texts)) for r in rows]
-    size = min([SAMPLE_CHARS, *(max(len(text), SAMPLE_CHARS // 10) for _, text in found)])
-    return tuple((lang, text[:size]) for lang, text in found)
+    return tuple((r.lang, "".join(_plain(t.text) for t in r.texts)[:SAMPLE_CHARS]) for r in rows)
 
 
 def identify(text: Column | str, samples: tuple[tuple[str, str], ...]) -> Column:
     """struct(lang, score) for each whole text.
 
-    score is 1 - phrases of the best language / phrases of the next best: near 0 if they are hard to
+    score is 1 - cost of the best language / cost of the next best: near 0 if they are hard to
     tell apart; ties go to the first language by name. With one language it is 1. A null text or one
     without a letter is `und` with score 0; so is every text if no language is known.
     """
