@@ -3,7 +3,8 @@
 Every run of `GRAM` words of every text is hashed and joined with the same runs of the templates. A hit
 votes for its diagonal: where the template would have to begin in the text. A short phrase stands
 wherever one diagonal has all its votes. A longer notice may have words more or fewer in between, so
-its neighbouring diagonals are merged, and it counts if enough of it was found.
+its neighbouring diagonals are merged. Such a span is then verified: enough different places of the notice
+must have been found, however often each, and the words that tell it from the notices of other licenses.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tunegraph.llm.words import NOT_ALPHANUMERIC, combine, signed, word_hashes
 
 GRAM = 2
-NEIGHBOURS = 3
+NEIGHBOURS = 4  # as in "the terms of version 2.1 of the GNU ..."
 LEAST_FOUND = 0.6
 
 # License names that count wherever their words stand together, with their labels.
@@ -49,16 +50,43 @@ NOTICES = {
     "released under the mit license": "mit",
     "all rights reserved": "all-rights-reserved",
 }
+# Notices of different licenses share most of their words. One of these runs must stand in a notice with the label.
+# The first is the notice's own; the others stand in its place in other wordings.
+REQUIRED = {
+    "apache": ["the apache", "apache license"],
+    "gpl": ["gnu general", "the general", "gnu public", "gnu gpl", "the gpl", "gnu gplv2", "the gplv2", "gnu gplv3", "the gplv3"],
+    "lgpl": ["gnu lesser", "lesser general", "library general", "gnu lgpl", "the lgpl"],
+    "mpl": ["the mozilla", "mozilla public", "the mpl"],
+    "cc-by": ["commons attribution", "attribution 4", "cc by"],
+    "cc-by-sa": ["attribution sharealike", "attribution share", "by sa"],
+}
+# None of these may stand there: they make it the notice of another license.
+BARRED = {
+    "cc-by": ["attribution sharealike", "attribution share", "attribution noncommercial", "attribution non",
+              "attribution noderivatives", "attribution noderivs", "attribution no", "by sa", "by nc", "by nd"],
+}
+# What a run of words says about its template, as bits: below these two, the place in the template that it fills.
+HAS_REQUIRED, HAS_BARRED = 1 << 62, 1 << 61
+
+
+def _grams(text: str) -> list[int]:
+    return signed(combine(word_hashes(pa.array([text]), NOT_ALPHANUMERIC)[0], GRAM)).tolist()
 
 
 def _template_grams(docs: DataFrame) -> DataFrame:
-    """One row for each run of words of each template: a few hundred."""
+    """One row for each run of words of each template, and for those that tell it from others: a few hundred."""
     rows = []
     for number, (text, label) in enumerate((PHRASES | NOTICES).items()):
-        grams = signed(combine(word_hashes(pa.array([text]), NOT_ALPHANUMERIC)[0], GRAM)).tolist()
-        rows += [(gram, number, at, len(grams), label, text in PHRASES) for at, gram in enumerate(grams)]
+        grams, base = _grams(text), text in PHRASES
+        required = grams if base or label not in REQUIRED else [_grams(run)[0] for run in REQUIRED[label]]
+        barred = [] if base else [_grams(run)[0] for run in BARRED.get(label, [])]
+        found = [(gram, at, 1 << at | (HAS_REQUIRED if gram in required else 0)) for at, gram in enumerate(grams)]
+        place = grams.index(required[0])
+        found += [(gram, place, HAS_REQUIRED) for gram in required if gram not in grams]
+        found += [(gram, place, HAS_BARRED) for gram in barred]
+        rows += [(gram, number, at, bits, len(grams), label, base) for gram, at, bits in found]
     return docs.sparkSession.createDataFrame(
-        rows, "gram long, template int, at int, grams int, label string, base boolean")
+        rows, "gram long, template int, at int, bits long, grams int, label string, base boolean")
 
 
 def _text_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,16 +117,17 @@ def license_places(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     votes = (read.select("place", "n_words", F.posexplode_outer("grams").alias("word", "gram"))
              .join(F.broadcast(_template_grams(docs)), "gram", "left")
              .groupBy("place", "n_words", "template", "grams", "label", "base", (F.col("word") - F.col("at")).alias("diagonal"))
-             .agg(F.count("*").alias("votes")))
+             .agg(F.bit_or("bits").alias("bits")))
     in_order = Window.partitionBy("place", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(in_order)
     spans = (votes.withColumn("new", F.when(F.col("base") | gap.isNull() | (gap > NEIGHBOURS), 1).otherwise(0))
              .withColumn("span", F.sum("new").over(in_order))
              .groupBy("place", "n_words", "template", "grams", "label", "base", "span")
-             .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"))
-             .withColumn("found", F.least(F.lit(1.0), F.col("votes") / F.col("grams"))))
+             .agg(F.bit_or("bits").alias("bits"), F.min("diagonal").alias("start"))
+             .withColumn("found", F.bit_count(F.col("bits").bitwiseAND(HAS_BARRED - 1)) / F.col("grams")))
     phrase = F.col("base") & (F.col("found") == 1)
-    notice = ~F.col("base") & (F.col("found") >= F.when(F.col("grams") < 5, 1.0).otherwise(LEAST_FOUND))
+    told_apart = F.col("bits").bitwiseAND(HAS_REQUIRED | HAS_BARRED) == HAS_REQUIRED
+    notice = ~F.col("base") & told_apart & (F.col("found") >= F.when(F.col("grams") < 5, 1.0).otherwise(LEAST_FOUND))
 
     def joined(condition):
         return F.array_join(F.sort_array(F.collect_set(F.when(condition, F.col("label")))), ",")
