@@ -1,9 +1,10 @@
-"""Remove passages of three or more lines that stood in the corpus before.
+"""Remove passages of three or more lines, or of over fifty words, that stood in the corpus before.
 
-Every run of three consecutive lines is hashed. Of the places that share a hash, the first by
-(id, line) stays; the lines that the others cover are taken out. All of it is DataFrame work: only
-hashes and line numbers are shuffled to find repeats, and a passage that very many texts share is
-reduced to its first place before it is joined back.
+Every run of three consecutive lines is hashed, and so is every line and every pair of lines with over
+`LONG_WORDS` words. Of the places that share a hash, the first by (id, line) stays; the lines that the
+others cover are taken out. All of it is DataFrame work: only hashes and line numbers are shuffled to
+find repeats, and a passage that very many texts share is reduced to its first place before it is
+joined back.
 """
 
 from __future__ import annotations
@@ -11,39 +12,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunegraph.llm.mixing import word_count
 from tunegraph.llm.rows import packed, unpacked
 
 WINDOW = 3
+LONG_WORDS = 50
 
 
-def _windows(lines: Column) -> Column:
-    """(line, hash) of every three consecutive lines that are not all blank."""
-    runs = F.arrays_zip(*[F.slice(lines, i + 1, F.size(lines) - WINDOW + 1).alias(f"l{i}") for i in range(WINDOW)])
-    hashed = F.transform(runs, lambda w, i: F.struct(
-        i.alias("line"), F.xxhash64(*[w[f"l{j}"] for j in range(WINDOW)]).alias("hash"),
-        (F.trim(F.concat(*[w[f"l{j}"] for j in range(WINDOW)])) == "").alias("blank")))
-    return F.filter(F.when(F.size(lines) >= WINDOW, hashed), lambda w: ~w["blank"])
+def _windows(lines: Column, words: Column, size: int) -> Column:
+    """(line, size, hash) of every `size` consecutive lines that are a passage: `WINDOW` lines that are not all
+    blank, or fewer with over `LONG_WORDS` words."""
+    count = F.greatest(F.size(lines) - size + 1, F.lit(0))
+    runs = F.arrays_zip(*[F.slice(lines, i + 1, count).alias(f"l{i}") for i in range(size)],
+                        *[F.slice(words, i + 1, count).alias(f"w{i}") for i in range(size)])
+
+    def window(run: Column, line: Column) -> Column:
+        texts = [run[f"l{i}"] for i in range(size)]
+        passage = F.trim(F.concat(*texts)) != "" if size == WINDOW else sum(run[f"w{i}"] for i in range(size)) > LONG_WORDS
+        return F.struct(line.alias("line"), F.lit(size).alias("size"), F.xxhash64(*texts).alias("hash"), passage.alias("passage"))
+
+    return F.filter(F.transform(runs, window), lambda w: w["passage"])
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` with repeated passages taken out of the text, and n_removed: how many lines went.
 
-    Lines end at a line feed and are compared exactly. A text of fewer than three lines, an empty
-    text and a null text stay as they are. A text that only repeats others becomes empty; its row
-    stays. Rows that share an id count as one document; a row without an id keeps its text. All other
-    columns and repeated rows are kept; an empty table gives an empty result.
+    Lines end at a line feed and are compared exactly. A text of fewer than three lines and at most
+    `LONG_WORDS` words, an empty text and a null text stay as they are. A text that only repeats others
+    becomes empty; its row stays. Rows that share an id count as one document; a row without an id keeps
+    its text. All other columns and repeated rows are kept; an empty table gives an empty result.
     """
     lines = F.split(text_col, "\n")
-    windows = (docs.where(F.contains(F.col(text_col), F.lit("\n")))
+    windows = (docs.where(F.col(text_col).isNotNull())
                .select(F.col(id_col).alias("id"), lines.alias("lines"))
-               .select("id", F.explode(_windows(F.col("lines"))).alias("w"))
-               .select("id", "w.line", "w.hash"))
-    first = (windows.groupBy("hash").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("hash", "first"))
+               .select("id", "lines", F.transform("lines", word_count).alias("words"))
+               .select("id", F.explode(F.concat(*[
+                   _windows(F.col("lines"), F.col("words"), size) for size in range(1, WINDOW + 1)])).alias("w"))
+               .select("id", "w.line", "w.size", "w.hash"))
+    first = (windows.groupBy("size", "hash").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").select("size", "hash", "first"))
     # Where a repeat overlaps the first place itself, the lines of the first place stay.
-    begins = F.greatest("line", F.when(F.col("id") == F.col("first.id"), F.col("first.line") + WINDOW).otherwise(0))
-    covered = (windows.join(first, "hash").where(F.struct("id", "line") != F.col("first"))
-               .select("id", begins.alias("begin"), (F.col("line") + WINDOW).alias("end")).where("begin < end")
+    begins = F.greatest("line", F.when(F.col("id") == F.col("first.id"), F.col("first.line") + F.col("size")).otherwise(0))
+    covered = (windows.join(first, ["size", "hash"]).where(F.struct("id", "line") != F.col("first"))
+               .select("id", begins.alias("begin"), (F.col("line") + F.col("size")).alias("end")).where("begin < end")
                .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set(
                    F.sequence("begin", F.col("end") - 1)))).alias("covered")))
     rows = packed(docs, id=id_col, text=text_col).join(covered, "id", "left").select(
