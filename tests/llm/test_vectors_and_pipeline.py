@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tunegraph.llm.nearest_vectors import nearest_vectors
+from tunegraph.session import stored
 
 
 def test_nearest_vectors_equal_brute_force(spark):
@@ -35,3 +36,18 @@ def test_pipeline_keeps_one_of_each_and_encodes(spark, sf0001):
     assert found.groupby("doc_id").size().max() <= 2
     assert (found.token_ids.str.len() == 4 * found.n_tokens).all() and (found.n_tokens > 0).all()
     assert found.drop_duplicates("doc_id").text.is_unique
+
+
+def test_pipeline_tells_rows_without_an_id_and_repeated_rows_apart(spark, sf0001):
+    def deduplicated(docs):
+        for name, stage in corpus_pipeline.STAGES[:3]:
+            docs = stored(stage(spark, docs, sf0001), f"test-{name.replace(' ', '-')}")
+        return docs
+
+    clean = deduplicated(spark.read.parquet(f"{sf0001}/documents.parquet").where("doc_id < 60"))
+    odd = clean.withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id")))
+    found = deduplicated(odd.union(odd))
+    assert found.columns == clean.columns and found.where("doc_id IS NULL").count() > 1
+    assert sorted(r.text for r in found.collect()) == sorted(r.text for r in clean.collect())
+    mixed = corpus_pipeline.mix_sources(spark, found, sf0001)
+    assert mixed.groupBy("text").count().agg(F.max("count")).first()[0] <= 2
