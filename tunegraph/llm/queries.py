@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegraph.llm.bpe import with_tokens
+from tunegraph.llm.fill_in_middle import original, rearranged
 from tunegraph.llm.fingerprints import fingerprints_of_edits
 from tunegraph.llm.jaccard_join import near_duplicate_groups
 from tunegraph.llm.language_id import identify, language_samples
@@ -14,6 +15,7 @@ from tunegraph.llm.licenses import license_places
 from tunegraph.llm.line_dedup import without_repeated_lines
 from tunegraph.llm.mixing import mixing_plan, with_copies, word_count
 from tunegraph.llm.nearest_vectors import nearest_vectors
+from tunegraph.llm.packing import packed_windows
 from tunegraph.llm.token_counts import RANK_FILE, commit_batch, token_count, token_totals
 from tunegraph.session import new_work_dir, stored
 
@@ -93,3 +95,17 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold(5) == 1
     found = score_texts(_documents(spark, data_dir), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document rearranged for fill-in-the-middle training, with digests of the result and of what it gives back."""
+    found = rearranged(_documents(spark, data_dir).select("doc_id", "text"))
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(original("output", "form").cast("binary"), 256).alias("restored_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the pieces of each document lie in training windows, with a checksum of their tokens."""
+    return packed_windows(_documents(spark, data_dir)).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
