@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tunegraph.llm import nearest_vectors as nearest_module
 from tunegraph.llm.nearest_vectors import nearest_vectors
 from tunegraph.session import stored
 
 
-def test_nearest_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [4096, 120])
+def test_nearest_vectors_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(nearest_module, "BLOCK", block)
+    monkeypatch.setattr(nearest_module, "BLOCK_QUERIES", block)
     rng = np.random.default_rng(5)
     vectors = rng.standard_normal((900, 16)) + 2 * rng.standard_normal((9, 16)).repeat(100, axis=0)
     vectors[100:140] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(1000, None), (1010, [0.0] * 16), (1020, [float("nan")] * 16), (1030, [None] * 16), (1040, [1.0] * 3)]
-    frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    twice = [(110, vectors[110].tolist()), (7, vectors[7].tolist())]
+    rows[120] = 120, (vectors[120] * 2.0 ** -700).tolist()
+    rows[130] = 130, (vectors[130] * 2.0 ** 600).tolist()
+    frame = spark.createDataFrame(rows + odd + twice, "vec_id long, embedding array<double>")
     found = nearest_vectors(frame, F.col("vec_id") % 10 == 0).orderBy("query_id", "rank").toPandas()
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     hits = 0
@@ -25,7 +33,9 @@ def test_nearest_vectors_equal_brute_force(spark):
         scores[query] = -2
         hits += len(set(np.lexsort((np.arange(900), -scores))[:5]) & set(near.vec_id))
     assert found.query_id.nunique() == 90 and hits / 450 > 0.97
-    assert found[found.query_id == 110].vec_id.tolist() == [100, 101, 102, 103, 104]
+    assert not found.duplicated(["query_id", "vec_id"]).any() and (found.groupby("query_id").size() == 5).all()
+    for query in (110, 120, 130):
+        assert found[found.query_id == query].vec_id.tolist() == [100, 101, 102, 103, 104]
     assert nearest_vectors(frame.limit(0), F.lit(True)).count() == 0
 
 
