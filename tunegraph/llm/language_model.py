@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,15 +38,19 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word stands in training texts and in all texts."""
     for batch in batches:
-        words, counts = np.unique(_tokens(batch.column(0))[0], return_counts=True)
-        yield pa.record_batch([pa.array(signed(words)), pa.array(counts.astype(np.int64))], ["word", "n"])
+        tokens, texts = _tokens(batch.column(1))
+        words, place, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+        learned = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), np.diff(texts))
+        trained = np.bincount(place, learned, minlength=len(words)).astype(np.int64)
+        yield pa.record_batch([pa.array(signed(words)), pa.array(trained), pa.array(counts.astype(np.int64))], ["word", "n", "all"])
 
 
 def _deal(shards: int, frequent: np.ndarray):
     """Tasks that sort blocks of tokens by shard and word; one row for each block and shard."""
 
-    def block(ids: list[pa.Array], learned: list[pa.Array], words: list[np.ndarray], texts: list[np.ndarray]) -> pa.RecordBatch:
+    def block(number: int, ids: list[pa.Array], learned: list[pa.Array], words: list[np.ndarray], texts: list[np.ndarray]) -> pa.RecordBatch:
         ids, learned = (pa.concat_arrays(x) for x in (ids, learned))
         sizes = np.concatenate([np.diff(o) for o in texts])
         word, doc = np.concatenate(words), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
@@ -54,33 +59,33 @@ def _deal(shards: int, frequent: np.ndarray):
         context[ends - sizes] = END
         context = (mix(context) >> np.uint64(32)).astype(np.uint32)
         spread = np.where(np.isin(word, frequent), mix(word ^ context), word) if len(frequent) else word
-        shard = (spread % np.uint64(shards)).astype(np.int64)
-        order = np.argsort((shard.astype(np.uint64) << np.uint64(48)) | (word >> np.uint64(16)))
-        word, context, doc, shard = word[order], context[order], doc[order], shard[order]
+        order = np.argsort(spread)
+        word, context, doc = word[order], context[order], doc[order]
+        # Shards are ranges of the hash, so the tokens are sorted by shard too.
+        shard = ((spread[order] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
         rows, ids, learned = [], ids.to_numpy(zero_copy_only=False), learned.to_numpy(zero_copy_only=False)
-        bounds = np.searchsorted(shard, np.arange(shards + 1))
-        for s, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
-            if b > a:
-                docs, places = np.unique(doc[a:b], return_inverse=True)
-                new = np.flatnonzero(np.concatenate(([True], word[a + 1:b] != word[a:b - 1])))
-                rows.append((s, ids[docs].astype("<i8").tobytes(), learned[docs].astype(np.uint8).tobytes(),
-                             word[a:b][new].tobytes(), np.diff(np.append(new, b - a)).astype("<u4").tobytes(),
-                             context[a:b].tobytes(), places.astype("<u4").tobytes()))
-        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 6), strict=True)],
-                               ["shard", "ids", "learned", "words", "runs", "contexts", "docs"])
+        starts = np.flatnonzero(np.concatenate(([True], shard[1:] != shard[:-1]))).tolist()
+        for a, b in zip(starts, [*starts[1:], len(shard)], strict=True):
+            docs, places = np.unique(doc[a:b], return_inverse=True)
+            new = np.flatnonzero(np.concatenate(([True], word[a + 1:b] != word[a:b - 1])))
+            rows.append((number, int(shard[a]), ids[docs].astype("<i8").tobytes(), learned[docs].astype(np.uint8).tobytes(),
+                         word[a:b][new].tobytes(), np.diff(np.append(new, b - a)).astype("<u4").tobytes(),
+                         context[a:b].tobytes(), places.astype("<u4").tobytes()))
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), *[pa.binary()] * 6), strict=True)],
+                               ["block", "shard", "ids", "learned", "words", "runs", "contexts", "docs"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [[], [], [], []]
+        held, number = [[], [], [], []], TaskContext.get().partitionId() << 32
         for batch in batches:
             if batch.num_rows:
                 words, texts = _tokens(batch.column(2))
                 for kept, new in zip(held, (batch.column(0), batch.column(1), words, texts), strict=True):
                     kept.append(new)
                 if sum(map(len, held[2])) >= BLOCK_TOKENS:
-                    yield block(*held)
-                    held = [[], [], [], []]
+                    yield block(number, *held)
+                    held, number = [[], [], [], []], number + 1
         if held[0]:
-            yield block(*held)
+            yield block(number, *held)
 
     return deal
 
@@ -159,16 +164,24 @@ def _score(total: int, distinct: int, frequent: np.ndarray, frequent_counts: np.
         value -= np.log10(count + SMOOTHING)
 
         def by_doc(values: np.ndarray) -> pa.Array:
-            return pa.array(np.bincount(docs, np.repeat(values, runs), minlength=sum(map(len, ids))))
+            sums = np.bincount(docs, np.repeat(values, runs), minlength=int(starts[-1]) + len(ids[-1]))
+            return pa.array([part.tobytes() for part in np.split(sums, starts[1:])], pa.binary())
 
-        tokens = by_doc(np.ones(len(first)))
-        return pa.table({"id": pa.array(np.concatenate(ids)), "n_tokens": tokens.cast(pa.int64()),
-                         "n_known": by_doc((count > 0).astype(float)).cast(pa.int64()),
-                         "base": by_doc(np.log10(count + 0.5)), "score": by_doc(value)})
+        return pa.table({"block": shard["block"], "ids": shard["ids"], "n_tokens": by_doc(np.ones(len(first))),
+                         "n_known": by_doc((count > 0).astype(float)), "base": by_doc(np.log10(count + 0.5)), "score": by_doc(value)})
 
     return score
 
 
+def _add_up(parts: pa.Table) -> pa.Table:
+    """The sums of each document in a block, from those that the shards found."""
+    ids, *sums = (np.frombuffer(b"".join(parts[c].to_pylist()), kind) for c, kind in
+                  (("ids", "<i8"), ("n_tokens", "<f8"), ("n_known", "<f8"), ("base", "<f8"), ("score", "<f8")))
+    ids, place = np.unique(ids, return_inverse=True)
+    n_tokens, n_known, base, score = (np.bincount(place, s) for s in sums)
+    return pa.table({"id": ids, "n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64), "base": base, "score": score})
+
+
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_tokens, n_known, train_tokens, base_score, score) of every text.
 
@@ -180,18 +193,21 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     """
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1 << 63)).alias("id"),
                        F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_col).alias("text"))
-    counts = stored(rows.where("learn").select("text").mapInArrow(_count, "word long, n long")
-                    .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    sums = counts.agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).first()
-    total, distinct = sums["total"] or 0, sums["distinct"]
-    shards = min(1 << 15, max(1, -(-total // SHARD_TOKENS)))
+    counts = stored(rows.select("learn", "text").mapInArrow(_count, "word long, n long, all long")
+                    .groupBy("word").agg(F.sum("n").alias("n"), F.sum("all").alias("all")), "word-counts")
+    sums = counts.agg(F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("distinct"), F.sum("all").alias("all")).first()
+    total, distinct, everything = sums["total"] or 0, sums["distinct"], sums["all"] or 0
+    shards = max(1, -(-everything // SHARD_TOKENS))
     # No more words than shards can have more tokens than a shard's share.
-    often = counts.where(F.col("n") > max(1, total // shards)).toPandas().sort_values("word", key=lambda w: w.astype("uint64"))
+    often = (counts.where(F.col("all") > max(1, everything // shards)).select("word", "n").toPandas()
+             .sort_values("word", key=lambda w: w.astype("uint64")))
     frequent, frequent_counts = often["word"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.int64)
-    dealt = rows.mapInArrow(_deal(shards, frequent), "shard int, ids binary, learned binary, words binary, "
+    dealt = rows.mapInArrow(_deal(shards, frequent), "block long, shard long, ids binary, learned binary, words binary, "
                                                      "runs binary, contexts binary, docs binary")
-    scored = dealt.groupBy("shard").applyInArrow(
-        _score(total, distinct, frequent, frequent_counts), "id long, n_tokens long, n_known long, base double, score double")
+    # A shard's sums travel as one row for each block of texts, so rows grow with the tokens, not with texts times shards.
+    parts = dealt.groupBy("shard").applyInArrow(_score(total, distinct, frequent, frequent_counts),
+                                                "block long, ids binary, n_tokens binary, n_known binary, base binary, score binary")
+    scored = parts.groupBy("block").applyInArrow(_add_up, "id long, n_tokens long, n_known long, base double, score double")
     base = F.sum("base") - F.sum("n_tokens") * F.log10(F.lit(total + 0.5 * (distinct + 1)))
     return (scored.groupBy("id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
