@@ -11,6 +11,17 @@ from pyspark import TaskContext
 _held: dict[Hashable, tuple[int | None, Any]] = {}
 
 
+def let_go() -> None:
+    """Free the models that only earlier tasks used. Tasks that need much memory and no model begin with this."""
+    context = TaskContext.get()
+    task = context.taskAttemptId() if context else None
+    old = [k for k, (user, _) in _held.items() if user != task]
+    for k in old:
+        del _held[k]
+    if old:
+        gc.collect()
+
+
 def held(key: Hashable, build: Callable[[], Any]) -> Any:
     """The model for `key`, built once in each Python process.
 
@@ -20,9 +31,7 @@ def held(key: Hashable, build: Callable[[], Any]) -> Any:
     context = TaskContext.get()
     task = context.taskAttemptId() if context else None
     if key not in _held:
-        for old in [k for k, (user, _) in _held.items() if user != task]:
-            del _held[old]
-        gc.collect()
+        let_go()
         _held[key] = task, build()
     model = _held[key][1]
     _held[key] = task, model
