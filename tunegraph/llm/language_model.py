@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tunegraph.session import stored
 
 SMOOTHING = 500.0
 SHARD_TOKENS = 2_000_000
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 LEVELS = 1 << 16
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -40,11 +41,10 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word stands in training texts and in all texts."""
     for batch in batches:
-        tokens, texts = _tokens(batch.column(1))
-        words, place, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-        learned = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), np.diff(texts))
-        trained = np.bincount(place, learned, minlength=len(words)).astype(np.int64)
-        yield pa.record_batch([pa.array(signed(words)), pa.array(trained), pa.array(counts.astype(np.int64))], ["word", "n", "all"])
+        for learned in (True, False):
+            texts = batch.filter(pc.equal(batch.column(0), learned)).column(1)
+            words, counts = np.unique(_tokens(texts)[0], return_counts=True)
+            yield pa.record_batch([pa.array(signed(words)), pa.array(counts * learned), pa.array(counts)], ["word", "n", "all"])
 
 
 def _deal(shards: int, frequent: np.ndarray):
