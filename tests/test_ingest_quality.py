@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.frames import assert_matches_sql
 from tunegraph import jobs
 from tunegraph.operators import cleaning_sql as C
+from tunegraph.operators import ingest
 from tunegraph.operators import ingest_sql as I
+from tunegraph.sources import tables
 
 CASES = [
     (jobs.flatten_payload, I.FLATTEN_PAYLOAD_SQL),
@@ -34,6 +37,13 @@ CASES = [
 ]
 
 
+def test_a_playlist_fetched_for_several_markets_has_rows_in_each(spark, sf001):
+    rows = ingest.build_flat_rows(tables.playlist_fetches(spark, sf001), tables.audio_features(spark, sf001),
+                                  tables.country_codes(spark, sf001))
+    assert not rows.groupBy("playlist_id").agg(F.count_distinct("country_code").alias("n")).where("n > 1").isEmpty()
+    assert_matches_sql(rows, sf001, I.BUILD_FLAT_ROWS_SQL.replace("playlist_pages", "playlist_fetches"))
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql, rel=1e-9, abs_tol=1e-9)

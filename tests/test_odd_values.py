@@ -71,3 +71,4 @@ def test_largest_first_settles_ties_and_keeps_nulls_last(spark):
     rows = spark.createDataFrame([("b", 2), ("x", None), ("c", 3), ("a", 2)], "name string, n int")
     assert [r.name for r in largest_first(rows, "n").collect()] == ["c", "a", "b", "x"]
     assert [r.name for r in largest_first(rows, "n", top=2).collect()] == ["c", "a"]
+    assert [r.name for r in largest_first(rows, ["n", "name"]).collect()] == ["c", "b", "a", "x"]

@@ -92,18 +92,20 @@ def _same_rows(found, expected):
     return found.exceptAll(expected).union(expected.exceptAll(found)).isEmpty()
 
 
-def _page_tables(spark, data_dir):
-    pages = tables.playlist_pages(spark, data_dir)
+def _page_tables(spark, data_dir, read=tables.playlist_pages):
+    pages = read(spark, data_dir)
     at = F.unix_micros("fetched_at")
     cuts = pages.select(at.alias("at")).approxQuantile("at", [0.4, 0.7], 0.0)
     parts = [pages.where(at <= cuts[0]), pages.where((at > cuts[0]) & (at <= cuts[1])), pages.where(at > cuts[1])]
     return pages, parts, tables.audio_features(spark, data_dir), tables.country_codes(spark, data_dir)
 
 
-def test_page_ingest_resumes_from_its_checkpoint(spark, odd_dir):
+@pytest.mark.parametrize("read", [tables.playlist_pages, tables.playlist_fetches])
+def test_page_ingest_resumes_from_its_checkpoint(spark, odd_dir, read):
+    """The second table has playlists that are fetched for several markets."""
     work = tempfile.mkdtemp(prefix="pages-")
     landing, store, ckpt = (os.path.join(work, x) for x in ("landing", "store", "ckpt"))
-    pages, parts, features, countries = _page_tables(spark, odd_dir)
+    pages, parts, features, countries = _page_tables(spark, odd_dir, read)
     for part in (parts[0], parts[1].union(parts[2])):
         part.coalesce(1).write.mode("append").parquet(landing)
         found = page_ingest.run_page_ingest(spark, landing, features, countries, store, ckpt)

@@ -1,11 +1,11 @@
 """Run one job over a folder of landed tables and store its result as Parquet.
 
     python -m tunegraph JOB DATA_DIR OUT_DIR [--master local[8]] [--show N]
-                        [--order-by COLUMN] [--top N]
+                        [--order-by COLUMN ...] [--top N]
 
 JOB is a function name of ``tunegraph.jobs`` (for example ``country_avg_stats``).
 OUT_DIR must not exist yet; the result is written there by the executors. With --order-by its
-rows are sorted from the column's largest value down, and --top keeps the first N of them.
+rows are sorted from the largest values of these columns down, and --top keeps the first N of them.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("out_dir", help="new folder for the result")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--show", type=int, default=0, help="also print the first N result rows")
-    parser.add_argument("--order-by", help="sort the result by this column, largest value first")
+    parser.add_argument("--order-by", nargs="+", help="sort the result by these columns, largest value first")
     parser.add_argument("--top", type=int, help="keep only the first N rows of that order")
     args = parser.parse_args(argv)
     if args.top is not None and not args.order_by:

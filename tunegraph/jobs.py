@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tunegraph.operators import (
     analytics, approx, catalog_stats, cleaning, graph_algorithms, ingest, market_history,
-    models, neighbors, pairs, quality, set_similarity,
+    models, neighbors, pairs, quality, reports, set_similarity,
 )
 from tunegraph.plans import store as graph_store
 from tunegraph.plans.graph import CatalogGraph
@@ -278,6 +278,19 @@ def load_catalog_graph(spark: SparkSession, data_dir: str, out_dir: str | None =
     return load_graph(catalog_graph(spark, data_dir), out_dir)
 
 
+def result_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None, top: int | None = None) -> DataFrame:
+    """All result tables in reading order, each stored sorted; only the first ``top`` rows of each if given."""
+    out_dir = out_dir or new_work_dir(spark, "reports")
+    load_graph(catalog_graph(spark, data_dir), os.path.join(out_dir, "graph"))
+    reports.write_reports(stored_graph(spark, os.path.join(out_dir, "graph")), os.path.join(out_dir, "reports"))
+    return reports.report_rows(spark, os.path.join(out_dir, "reports"), top)
+
+
+def exported_track_nodes(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Track nodes from a folder of JSON array files, whose rows carry no ingest sequence."""
+    return CatalogGraph(landing.read_json_export(spark, export_dir), F.col("place")).tracks
+
+
 def stored_catalog_graph(spark: SparkSession, store: str) -> CatalogGraph:
     """The graph written by ``load_catalog_graph`` to ``store``, read back from storage.
 

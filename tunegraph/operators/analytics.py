@@ -8,6 +8,8 @@ node table has to be broadcast on trust and no join carries edge-sized data twic
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,11 +147,12 @@ def view_country_genre(g: CatalogGraph) -> DataFrame:
     )
 
 
-def largest_first(result: DataFrame, column: str, top: int | None = None) -> DataFrame:
-    """Any result sorted by a column from its largest value down, nulls last; only the first `top` rows if given.
+def largest_first(result: DataFrame, columns: str | Sequence[str], top: int | None = None) -> DataFrame:
+    """Any result sorted by one or more columns, each from its largest value down, nulls last.
 
-    Ties are sorted by the other columns, so the rows that `top` keeps are always the same.
+    Only the first `top` rows are kept if given. Ties are sorted by the other columns, so these are always the same.
     """
-    others = [F.col(f"`{c}`") for c in result.columns if c != column]
-    ordered = result.orderBy(F.col(f"`{column}`").desc_nulls_last(), *others)
+    columns = [columns] if isinstance(columns, str) else list(columns)
+    others = [F.col(f"`{c}`") for c in result.columns if c not in columns]
+    ordered = result.orderBy(*[F.col(f"`{c}`").desc_nulls_last() for c in columns], *others)
     return ordered if top is None else ordered.limit(top)

@@ -37,7 +37,7 @@ def typed_rows(rows: DataFrame) -> DataFrame:
     if "index" not in rows.columns:
         rows = rows.withColumn("index", F.lit(None).cast("long"))
     exprs = typed_expressions()
-    extra = ["landed_at"] if "landed_at" in rows.columns else []
+    extra = [c for c in ("landed_at", "place") if c in rows.columns]
     return rows.select(
         *_ID_COLUMNS, *extra,
         *[exprs[c].alias(c) for c in TYPED_COLUMNS],

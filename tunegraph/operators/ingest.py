@@ -92,10 +92,10 @@ def attach_country(pages: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """The latest fetch of every (playlist_id, page); copies of one fetch count once."""
+    """The latest fetch of every page of a market's playlist; copies of one fetch count once."""
     cols = pages.columns
     latest = F.max_by(F.struct(*cols), F.col("fetched_at"))
-    return pages.groupBy("playlist_id", "page").agg(latest.alias("p")).select("p.*")
+    return pages.groupBy("country_code", "playlist_id", "page").agg(latest.alias("p")).select("p.*")
 
 
 def tag_items(pages: DataFrame, features: DataFrame, countries: DataFrame) -> DataFrame:

@@ -52,8 +52,8 @@ FROM playlist_pages p JOIN country_codes c ON c.country_code = p.country_code
 
 BUILD_FLAT_ROWS_SQL = "WITH latest_pages AS (" + """
   SELECT DISTINCT p.* FROM playlist_pages p JOIN (
-    SELECT playlist_id, page, max(fetched_at) AS fetched_at FROM playlist_pages GROUP BY 1, 2
-  ) m USING (playlist_id, page, fetched_at)
+    SELECT country_code, playlist_id, page, max(fetched_at) AS fetched_at FROM playlist_pages GROUP BY 1, 2, 3
+  ) m USING (country_code, playlist_id, page, fetched_at)
 ),""" + _ITEMS.format(pages="latest_pages") + "," + _LATEST_FEATURES + f""",
 kept AS (
   SELECT i.country_code, c.country, i.playlist_id, i.playlist_name,
@@ -104,8 +104,8 @@ FROM (
 # Items of the latest pages not turned into rows, by the first reason that applies.
 FLAT_ROW_DROPS_SQL = "WITH latest_pages AS (" + """
   SELECT DISTINCT p.* FROM playlist_pages p JOIN (
-    SELECT playlist_id, page, max(fetched_at) AS fetched_at FROM playlist_pages GROUP BY 1, 2
-  ) m USING (playlist_id, page, fetched_at)
+    SELECT country_code, playlist_id, page, max(fetched_at) AS fetched_at FROM playlist_pages GROUP BY 1, 2, 3
+  ) m USING (country_code, playlist_id, page, fetched_at)
 ),""" + _ITEMS.format(pages="latest_pages") + "," + _LATEST_FEATURES + """,
 tagged AS (
   SELECT i.country_code, i.playlist_id, f.tempo, f.track_id AS has_features,

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -99,6 +101,30 @@ def write_table(df: DataFrame, store: str, name: str, tag: str = "",
     return path
 
 
+def write_sorted(df: DataFrame, order: Sequence[Column], store: str, name: str) -> str:
+    """Write a new version of table ``name`` with its rows sorted; ``read_sorted`` numbers them.
+
+    Each task of the sort writes one range of the rows and numbers them from 0, so no task sees all rows.
+    """
+    part = F.spark_partition_id()
+    return write_table(df.orderBy(*order).withColumns({
+        "_part": part, "_place": F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)}), store, name)
+
+
+def read_sorted(spark: SparkSession, store: str, name: str, top: int | None = None) -> DataFrame:
+    """A sorted table with each row's ``position``: 1, 2, 3 ... without gaps; only the first ``top`` rows if given.
+
+    The ranges' sizes add up to where each range starts. With ``top``, Parquet's statistics skip what lies behind.
+    """
+    rows = read_table(spark, store, name)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    if top is not None:
+        rows = rows.where(F.col("_place") < top)
+    numbered = rows.join(F.broadcast(starts), "_part").withColumn("position", F.col("_start") + F.col("_place") + 1)
+    return (numbered if top is None else numbered.where(F.col("position") <= top)).drop("_part", "_place", "_start")
+
+
 def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     path = latest_version_path(spark, store, name)
     if path is None:

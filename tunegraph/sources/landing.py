@@ -62,6 +62,17 @@ def read_json_text(spark: SparkSession, path: str, columns: list[str], arrays: b
     return spark.read.schema(schema).option("multiLine", arrays).json(path)
 
 
+def read_json_export(spark: SparkSession, path: str) -> DataFrame:
+    """Collected rows from files that each hold one JSON array, with their `place` among all rows.
+
+    Exports carry no ingest sequence. A row's place is its file's path and its position in the array, so files must
+    be named in the order in which they were collected. Spark reads a whole array in one task and in order, hence
+    a running number of the task tells which of a file's rows came first.
+    """
+    rows = read_json_text(spark, path, RAW_TEXT_COLUMNS, arrays=True)
+    return rows.withColumn("place", F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row")))
+
+
 def append_by_market(rows: DataFrame, path: str, batch_id: str) -> None:
     """Append one batch to a folder partitioned by exact country_code.
 
