@@ -8,6 +8,7 @@ fresh folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from tunegraph.operators import (
 )
 from tunegraph.plans import store as graph_store
 from tunegraph.plans.graph import CatalogGraph
-from tunegraph.plans.load import NODE_ORDER, load_graph, stored_graph
-from tunegraph.session import new_work_dir
+from tunegraph.plans.load import NODE_ORDER, load_graph, stored_graph, table_counts
+from tunegraph.plans.merge import merge_rows
+from tunegraph.session import new_work_dir, stored
 from tunegraph.sources import landing, tables
 
 
@@ -278,6 +280,16 @@ def load_catalog_graph(spark: SparkSession, data_dir: str, out_dir: str | None =
     return load_graph(catalog_graph(spark, data_dir), out_dir)
 
 
+def merge_backfill(spark: SparkSession, data_dir: str, since: str = "2026-04-06", out_dir: str | None = None) -> DataFrame:
+    """Store the graph of all rows landed since a day (UTC), then merge the older ones; rows of each table before and after."""
+    store = out_dir or new_work_dir(spark, "merged-graph")
+    rows = tables.playlist_tracks(spark, data_dir)
+    newer = F.col("landed_at") >= F.lit(datetime.fromisoformat(since).replace(tzinfo=UTC))
+    before = stored(load_graph(CatalogGraph(rows.where(newer)), store, buckets=True).toDF("name", "before"), "counts-before")
+    merge_rows(rows.where(~newer), store, "backfill")
+    return before.join(table_counts(spark, store), "name").select("name", "before", (F.col("rows") - F.col("before")).alias("added"), "rows")
+
+
 def result_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None, top: int | None = None) -> DataFrame:
     """All result tables in reading order, each stored sorted; only the first ``top`` rows of each if given."""
     out_dir = out_dir or new_work_dir(spark, "reports")

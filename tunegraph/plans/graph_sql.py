@@ -216,3 +216,21 @@ UNION ALL SELECT 'edge_country_tracks', count(*) FROM country_tracks
 UNION ALL SELECT 'edge_artist_playlists', count(*) FROM artist_playlists
 UNION ALL SELECT 'edge_country_genre', count(*) FROM country_genre
 """
+
+# Older rows merged into the graph of the newer ones: stored nodes win, so the newer rows count as the earlier ones.
+_BACKFILL_BEFORE = "TIMESTAMPTZ '2026-04-06 00:00:00+00'"
+_NEWER_ROWS = f"FROM (SELECT * FROM playlist_tracks WHERE landed_at >= {_BACKFILL_BEFORE})"
+_NEWER_ROWS_FIRST = f"""FROM (SELECT * REPLACE ("index" + CASE WHEN landed_at < {_BACKFILL_BEFORE} THEN 1000000000000000000 ELSE 0 END AS "index")
+  FROM playlist_tracks)"""
+
+
+def after_backfill(sql: str) -> str:
+    """A statement over the graph tables, as they stand after the merge."""
+    return sql.replace("FROM playlist_tracks", _NEWER_ROWS_FIRST)
+
+
+MERGE_BACKFILL_SQL = f"""
+SELECT name, b.rows AS before, a.rows - b.rows AS added, a.rows
+FROM ({LOAD_CATALOG_GRAPH_SQL.replace("FROM playlist_tracks", _NEWER_ROWS)}) b
+JOIN ({after_backfill(LOAD_CATALOG_GRAPH_SQL)}) a USING (name)
+"""

@@ -61,6 +61,14 @@ EDGE_LEVELS = [
     ["edge_country_tracks", "edge_artist_playlists"],
     ["edge_country_genre"],
 ]
+# The column by which each table is dealt into buckets.
+BUCKET_KEYS = {
+    TRACK_FIRST: "track_id", FLOORS: "playlist_id", "node_playlists": "playlist_id", "node_tracks": "track_id",
+    "node_artists": "artist_id", "node_albums": "album_id", "node_countries": "country_code", "node_genres": "genre_name",
+    "edge_performs": "track_id", "edge_creates": "album_id", "edge_contains": "track_id", "edge_added_to": "track_id",
+    "edge_popular_in": "playlist_id", "edge_is_type": "track_id", "edge_country_tracks": "track_id",
+    "edge_artist_playlists": "playlist_id", "edge_country_genre": "genre_name",
+}
 # The table written last: a load or micro-batch that finished it has finished all tables.
 LAST_TABLE = EDGE_LEVELS[-1][-1]
 _ATTRIBUTES = dict(NODE_ORDER + EDGE_ORDER) | {TRACK_FIRST: "track_first_rows", FLOORS: "tempo_floors"}
@@ -76,12 +84,13 @@ def table_counts(spark, store: str, names: list[str] = TABLE_NAMES) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
-def _store_level(g: CatalogGraph, store: str, names: list[str], tag: str) -> None:
+def _store_level(g: CatalogGraph, store: str, names: list[str], tag: str, buckets: bool = False) -> None:
     """Write the tables of one level concurrently; the first failure is raised."""
     # Plans are built on this thread, so lazy graph attributes are resolved once.
     frames = {name: getattr(g, _ATTRIBUTES[name]) for name in names}
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        done = [pool.submit(graph_store.write_table, frames[name], store, name, tag) for name in names]
+        done = [pool.submit(graph_store.write_buckets, frames[name], store, name, BUCKET_KEYS[name], tag) if buckets
+                else pool.submit(graph_store.write_table, frames[name], store, name, tag) for name in names]
         for future in done:
             future.result()
     for name in names:
@@ -110,13 +119,16 @@ def stored_graph(spark: SparkSession, store: str) -> CatalogGraph:
     return g
 
 
-def load_graph(g: CatalogGraph, store: str, check_keys: bool = True) -> DataFrame:
-    """Write the six node and nine edge tables to ``store``; return their stored row counts."""
+def load_graph(g: CatalogGraph, store: str, check_keys: bool = True, buckets: bool = False) -> DataFrame:
+    """Write the six node and nine edge tables to ``store``; return their stored row counts.
+
+    With ``buckets`` later merges rewrite only the parts of each table that they change.
+    """
     tag = uuid.uuid4().hex
     for level in NODE_LEVELS:
-        _store_level(g, store, level, tag)
+        _store_level(g, store, level, tag, buckets)
     if check_keys:
         assert_unique_keys({name: getattr(g, attr) for name, attr in NODE_ORDER})
     for level in EDGE_LEVELS:
-        _store_level(g, store, level, tag)
+        _store_level(g, store, level, tag, buckets)
     return table_counts(g.rows.sparkSession, store)

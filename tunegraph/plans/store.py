@@ -4,6 +4,9 @@ Replacing a table writes a new version folder (``<store>/<name>/v<sequence>-<tag
 readers take the latest version that finished (has a ``_SUCCESS`` marker). Nothing
 is deleted, so a reader never sees a half-replaced table and a failed write leaves
 the previous version current. Old versions can be expired by the store's owner.
+
+A table can be kept in buckets by the hash of a key. A later version may then hold only the buckets
+that changed; readers take each bucket from the latest version that has it.
 """
 
 from __future__ import annotations
@@ -15,6 +18,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+BUCKETS = 32
+_BUCKET = "bucket"
+# Ends the name of a version that holds changed buckets only.
+_CHANGES = ".changes"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -48,7 +56,7 @@ def versions(spark: SparkSession, store: str, name: str) -> list[str]:
 
 def version_tag(version: str) -> str:
     """What a version's name says about its writer: the load or micro-batch it belongs to."""
-    return version.partition("-")[2]
+    return version.partition("-")[2].removesuffix(_CHANGES)
 
 
 def batch_tag(spark: SparkSession, batch_id: int) -> str:
@@ -77,9 +85,41 @@ def clustered_for_write(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
 
-def latest_version_path(spark: SparkSession, store: str, name: str) -> str | None:
+def bucket_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def _current_buckets(spark: SparkSession, store: str, name: str, found: list[str]) -> dict[int, str]:
+    """Folder of each bucket as the last of these versions left it."""
+    whole = max(i for i, version in enumerate(found) if not version.endswith(_CHANGES))
+    folders = {}
+    for version in found[whole:]:
+        path = os.path.join(table_dir(store, name), version)
+        folders |= {int(child.partition("=")[2]): os.path.join(path, child)
+                    for child in list_children(spark, path) if child.startswith(f"{_BUCKET}=")}
+    return folders
+
+
+def is_bucketed(spark: SparkSession, store: str, name: str) -> bool:
     found = versions(spark, store, name)
-    return os.path.join(table_dir(store, name), found[-1]) if found else None
+    return bool(found and _current_buckets(spark, store, name, found))
+
+
+def read_version(spark: SparkSession, store: str, name: str, found: list[str], only: set[int] | None = None) -> DataFrame:
+    """A table as the last of these versions, oldest first, left it; of a table in buckets only those in ``only`` if given."""
+    folders = _current_buckets(spark, store, name, found)
+    if not folders:
+        return spark.read.parquet(os.path.join(table_dir(store, name), found[-1]))
+    wanted = [path for bucket, path in folders.items() if only is None or bucket in only]
+    some = spark.read.parquet(*(wanted or list(folders.values())[:1]))
+    return some if wanted else some.limit(0)
+
+
+def write_buckets(df: DataFrame, store: str, name: str, key: str, tag: str = "", changes: bool = False) -> None:
+    """Write a new version of table ``name`` in buckets by ``key``; with ``changes`` other buckets stay as they are."""
+    write_table(df.withColumn(_BUCKET, bucket_of(key)), store, name, (tag or uuid.uuid4().hex) + changes * _CHANGES, _BUCKET)
+    if not changes and not is_bucketed(df.sparkSession, store, name):
+        write_table(df, store, name, tag)  # an empty table has no bucket that could hold its columns
 
 
 def write_table(df: DataFrame, store: str, name: str, tag: str = "",
@@ -126,7 +166,7 @@ def read_sorted(spark: SparkSession, store: str, name: str, top: int | None = No
 
 
 def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:
-    path = latest_version_path(spark, store, name)
-    if path is None:
+    found = versions(spark, store, name)
+    if not found:
         raise FileNotFoundError(f"no stored version of table {name} in {store}")
-    return spark.read.parquet(path)
+    return read_version(spark, store, name, found)

@@ -51,7 +51,7 @@ class _BatchWriter:
             if self.complete - {self.tag}:
                 raise ValueError(f"{self.store} has a graph without table {name}; load it again")
             return None
-        return self.spark.read.parquet(f"{graph_store.table_dir(self.store, name)}/{found[-1]}")
+        return graph_store.read_version(self.spark, self.store, name, found)
 
     def put_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write tables that do not read each other as concurrent jobs; stored copies back."""
