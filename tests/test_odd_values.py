@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +73,18 @@ def test_largest_first_settles_ties_and_keeps_nulls_last(spark):
     assert [r.name for r in largest_first(rows, "n").collect()] == ["c", "a", "b", "x"]
     assert [r.name for r in largest_first(rows, "n", top=2).collect()] == ["c", "a"]
     assert [r.name for r in largest_first(rows, ["n", "name"]).collect()] == ["c", "b", "a", "x"]
+
+
+def test_moments_merge_like_one_pass_over_all_rows(spark):
+    rng = np.random.default_rng(1)
+    values = np.column_stack([1e9 + rng.standard_normal(3000), rng.random(3000), np.full(3000, 0.1), rng.random(3000)])
+    values[:, 3] += values[:, 0] - 1e9
+    values[rng.random(values.shape) < 0.2] = np.nan
+    rows = [[None if np.isnan(v) else v for v in row] for row in values.tolist()]
+    frame = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(7)
+    found = {(r.x, r.y): r.r for r in pairwise_correlation(frame, list("abcd")).collect()}
+    for i, x in enumerate("abcd"):
+        for j, y in enumerate("abcd"):
+            both = values[~np.isnan(values[:, [i, j]]).any(axis=1)]
+            expected = None if "c" in (x, y) else np.corrcoef(both[:, i], both[:, j])[0, 1]
+            assert found[x, y] == (expected if expected is None else pytest.approx(expected, abs=1e-6)) and found[x, y] == found[y, x]
