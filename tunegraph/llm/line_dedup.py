@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tunegraph.llm.mixing import word_count
 from tunegraph.llm.rows import packed, unpacked
@@ -39,12 +40,15 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Lines end at a line feed and are compared exactly. A text of fewer than three lines and at most
     `LONG_WORDS` words, an empty text and a null text stay as they are. A text that only repeats others
-    becomes empty; its row stays. Rows that share an id count as one document; a row without an id keeps
-    its text. All other columns and repeated rows are kept; an empty table gives an empty result.
+    becomes empty; its row stays. Rows are told apart by id and text: equal ones count as one document, and rows
+    without an id come after all others. A struct as id is taken as a key of the rows and used as it is.
+    All other columns and repeated rows are kept; an empty table gives an empty result.
     """
-    lines = F.split(text_col, "\n")
+    lines, key = F.split(text_col, "\n"), F.col(id_col)
+    if not isinstance(docs.schema[id_col].dataType, StructType):
+        key = F.struct(key.isNull().alias("last"), key.alias("id"), F.xxhash64(text_col).alias("text"))
     windows = (docs.where(F.col(text_col).isNotNull())
-               .select(F.col(id_col).alias("id"), lines.alias("lines"))
+               .select(key.alias("id"), lines.alias("lines"))
                .select("id", "lines", F.transform("lines", word_count).alias("words"))
                .select("id", F.explode(F.concat(*[
                    _windows(F.col("lines"), F.col("words"), size) for size in range(1, WINDOW + 1)])).alias("w"))
@@ -57,7 +61,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
                .select("id", begins.alias("begin"), (F.col("line") + F.col("size")).alias("end")).where("begin < end")
                .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set(
                    F.sequence("begin", F.col("end") - 1)))).alias("covered")))
-    rows = packed(docs, id=id_col, text=text_col).join(covered, "id", "left").select(
+    rows = packed(docs, id=key, text=text_col).join(covered, "id", "left").select(
         "*", F.when(F.col("covered").isNotNull(), F.split("text", "\n")).alias("lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")
     left = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
