@@ -64,6 +64,9 @@ def _rank(id_col: Column | str, seed: int) -> Column:
 def mixing_plan(sized: DataFrame, seed: int = 1, **shares) -> DataFrame:
     """What settles the copies of every document, one row per source, from (id, source, size) rows.
 
+    Rows with equal ids, null ones too, are drawn together; where ids may repeat or miss, take a struct of the id and a
+    hash of the text instead. An empty table gives an empty plan.
+
     whole: copies of each document. last_rank, last_id: the last document drawn for one copy more.
     swapped: one document whose draw is turned round because that brings the words nearer the target.
     """

@@ -16,8 +16,7 @@ from tunegraph.llm.line_dedup import without_repeated_lines
 from tunegraph.llm.mixing import mixing_plan, with_copies, word_count
 from tunegraph.llm.nearest_vectors import nearest_vectors
 from tunegraph.llm.packing import packed_windows
-from tunegraph.llm.token_counts import RANK_FILE, commit_batch, token_count, token_totals
-from tunegraph.session import new_work_dir, stored
+from tunegraph.session import stored
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,16 +58,6 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_repeated_lines(_documents(spark, data_dir))
 
 
-def document_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token totals of all documents by source, language and tokenizer, committed as one batch."""
-    store = new_work_dir(spark, "token-totals")
-    changes = _documents(spark, data_dir).select(
-        "source", "lang", F.lit(RANK_FILE).alias("tokenizer"), F.lit(None).cast("long").alias("tokens_before"),
-        token_count("text").alias("tokens_after"))
-    commit_batch(changes, store, "documents")
-    return token_totals(spark, store)
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of each document; a quarter of them is held out from learning."""
     docs = _documents(spark, data_dir)
@@ -79,10 +68,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
-    sized = stored(_documents(spark, data_dir).select(
-        F.col("doc_id").alias("id"), "source", word_count("text").alias("size")), "document-sizes")
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    sized = stored(_documents(spark, data_dir).select(key.alias("id"), "source", word_count("text").alias("size")), "document-sizes")
     return with_copies(sized, mixing_plan(sized)).select(
-        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+        F.col("id.doc_id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
