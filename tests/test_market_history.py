@@ -12,7 +12,9 @@ from tunegraph.operators import market_history
 from tunegraph.operators import market_history_sql as S
 
 
-@pytest.mark.parametrize("job,sql", [(jobs.playlist_churn, S.PLAYLIST_CHURN_SQL), (jobs.market_lead_lag, S.MARKET_LEAD_LAG_SQL)])
+@pytest.mark.parametrize("job,sql", [
+    (jobs.playlist_churn, S.PLAYLIST_CHURN_SQL), (jobs.market_lead_lag, S.MARKET_LEAD_LAG_SQL),
+    (jobs.weekly_market_chart, S.WEEKLY_MARKET_CHART_SQL), (jobs.playlist_retention, S.PLAYLIST_RETENTION_SQL)])
 def test_market_history(spark, odd_dir, sf0001, job, sql):
     for folder in (odd_dir, sf0001):
         assert_matches_sql(job(spark, folder), folder, sql, rel=1e-7, abs_tol=1e-7)

@@ -332,6 +332,17 @@ def market_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_history.market_lead_lag(tables.playlist_tracks(spark, data_dir))
 
 
+def weekly_market_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market_history.weekly_market_chart(tables.playlist_tracks(spark, data_dir))
+
+
+def playlist_retention(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How long songs stay in the playlists of each market; every stay is stored as a table of its own."""
+    path = os.path.join(out_dir or new_work_dir(spark, "playlist-retention"), "stays")
+    market_history.playlist_stays(tables.playlist_fetches(spark, data_dir)).write.mode("error").parquet(path)
+    return market_history.playlist_retention(spark.read.parquet(path))
+
+
 def song_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_history.song_releases(catalog_graph(spark, data_dir))
 

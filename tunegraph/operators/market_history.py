@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunegraph.functions.casts import text_to_bigint
 from tunegraph.plans.graph import CatalogGraph
 
 # What follows a song's title when the same song is released again.
@@ -62,3 +63,55 @@ def song_releases(graph: CatalogGraph) -> DataFrame:
            .where("releases > 1"))
     playlists = held.select(*song, "playlist_id").distinct().groupBy(*song).agg(F.count("playlist_id").alias("playlists"))
     return top.join(playlists, song).select(*song, "releases", "playlists", "top_track_id")
+
+
+def weekly_market_chart(rows: DataFrame, places: int = 50) -> DataFrame:
+    """The tracks on most playlists of each market in each week, with their history on the market's chart.
+
+    A week begins on Monday, UTC. Ties go to the more popular track, then to the smaller id. previous: place in
+    the calendar week before; best and weeks: least place and number of charts so far, this week's included.
+    """
+    day = F.floor(F.unix_micros("landed_at") / F.lit(86_400_000_000))
+    week = F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))
+    held = rows.groupBy("country_code", week.alias("week"), "track_id").agg(
+        F.count_distinct("playlist_id").alias("playlists"), F.max(text_to_bigint("popularity")).alias("popularity"))
+    order = Window.partitionBy("country_code", "week").orderBy(F.desc("playlists"), F.desc_nulls_last("popularity"), "track_id")
+    chart = held.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
+    own = Window.partitionBy("country_code", "track_id").orderBy("week")
+    previous = F.when(F.lag("week").over(own) == F.date_sub("week", 7), F.lag("place").over(own))
+    return chart.select("country_code", "week", "place", "track_id", "playlists", "popularity", previous.alias("previous"),
+                        F.min("place").over(own).alias("best"), F.count("*").over(own).alias("weeks"))
+
+
+def playlist_stays(fetches: DataFrame) -> DataFrame:
+    """Every stay of a track in a market playlist: consecutive fetches that all hold it.
+
+    start and fetches: number of its first fetch, from 1, and how many they are; last: number of the playlist's last fetch.
+    """
+    playlist = ["country_code", "playlist_id"]
+    numbered = fetches.select(*playlist, "fetched_at").distinct().select(
+        "*", F.row_number().over(Window.partitionBy(*playlist).orderBy("fetched_at")).alias("n"),
+        F.count("*").over(Window.partitionBy(*playlist)).alias("last"))
+    held = fetches.select(*playlist, "fetched_at", F.explode("items.track.id").alias("track_id")).where(
+        "track_id is not null").distinct().join(numbered, [*playlist, "fetched_at"])
+    # Within a stay the fetch number and the track's own count rise together.
+    own = F.row_number().over(Window.partitionBy(*playlist, "track_id").orderBy("n"))
+    return held.withColumn("stay", F.col("n") - own).groupBy(*playlist, "track_id", "stay").agg(
+        F.min("n").alias("start"), F.count("*").alias("fetches"), F.max("last").alias("last"),
+        F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at")).drop("stay")
+
+
+def playlist_retention(stays: DataFrame) -> DataFrame:
+    """Share of the songs of each market that are still in their playlist after n more fetches.
+
+    A product-limit estimate: a song counts for as long as it is followed, so those that are still there aren't taken for
+    short stays. Stays since a playlist's first fetch are left out, as nobody knows when they began.
+    """
+    followed = F.least("fetches", F.col("last") - F.col("start"))
+    lengths = (stays.where("start > 1").groupBy("country_code", followed.alias("followed"))
+               .agg(F.count("*").alias("stays"), F.count_if(F.col("fetches") == followed).alias("ended")).where("followed > 0"))
+    risks = lengths.select("*", F.explode(F.sequence(F.lit(1), F.col("followed").cast("int"))).alias("n")).groupBy("country_code", "n").agg(
+        F.sum("stays").alias("at_risk"), F.sum(F.when(F.col("n") == F.col("followed"), F.col("ended")).otherwise(0)).alias("departed"))
+    until = Window.partitionBy("country_code").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    return risks.select("country_code", F.col("n").alias("fetches"), "at_risk", "departed",
+                        F.product(1 - F.col("departed") / F.col("at_risk")).over(until).alias("retention"))
