@@ -17,11 +17,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKETS = 32
 _BUCKET = "bucket"
 # Ends the name of a version that holds changed buckets only.
 _CHANGES = ".changes"
+# Begins the name of a folder that holds the rows of several versions.
+_RUN = "run-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -141,6 +144,54 @@ def write_table(df: DataFrame, store: str, name: str, tag: str = "",
     return path
 
 
+def _runs(spark: SparkSession, store: str, name: str) -> dict[tuple[int, int], str]:
+    """Finished folders that hold several versions together: (first, behind the last) -> path."""
+    base = table_dir(store, name)
+    found = [c for c in list_children(spark, base) if c.startswith(_RUN) and path_exists(spark, os.path.join(base, c, "_SUCCESS"))]
+    return {tuple(map(int, c.split("-")[1:3])): os.path.join(base, c) for c in found}
+
+
+def appended_paths(spark: SparkSession, store: str, name: str, found: list[str] | None = None) -> list[str]:
+    """Folders that together hold the rows of all versions of a table, or of the first ones given in ``found``.
+
+    Where versions were joined into runs, the longest runs stand for them.
+    """
+    found = versions(spark, store, name) if found is None else found
+    runs, paths, at = _runs(spark, store, name), [], 0
+    while at < len(found):
+        end = max((end for begin, end in runs if begin == at and end <= len(found)), default=None)
+        paths.append(runs[at, end] if end else os.path.join(table_dir(store, name), found[at]))
+        at = end or at + 1
+    return paths
+
+
+def join_versions(spark: SparkSession, store: str, name: str, schema: StructType, run: int = 16) -> None:
+    """Join the last versions of a table that grows by small ones, so that readers open few folders.
+
+    Every ``run`` versions become one folder, every ``run`` of these a larger one, and so on: each row is rewritten
+    once per step, and n versions are read from at most ``run`` folders per step. Versions stay where they are, so
+    a reader that has begun with them isn't disturbed, and a join that was cut off is never read.
+    """
+    found = versions(spark, store, name)
+    length = run
+    while found and len(found) % length == 0:
+        first, joined = len(found) - length, _runs(spark, store, name)
+        if (first, len(found)) not in joined:
+            parts = appended_paths(spark, store, name)
+            # Runs never reach over the beginning of a longer one, so the last parts are exactly these versions.
+            parts = parts[len(appended_paths(spark, store, name, found[:first])):]
+            path = os.path.join(table_dir(store, name), f"{_RUN}{first}-{len(found)}-{uuid.uuid4().hex}")
+            read_appended(spark, parts, schema).write.mode("error").parquet(path)
+        length *= run
+
+
+def read_appended(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """Rows of these folders; folders inside them are read too."""
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+
+
 def write_sorted(df: DataFrame, order: Sequence[Column], store: str, name: str) -> str:
     """Write a new version of table ``name`` with its rows sorted; ``read_sorted`` numbers them.
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tunegraph.functions.genres import parse_genres_legacy
 from tunegraph.operators.first_wins import first_by_key
@@ -22,6 +23,7 @@ from tunegraph.schemas import PLAYLIST_TRACKS_SCHEMA
 
 SEEN = "state_seen_tracks"
 TOTALS = "genre_totals"
+SEEN_SCHEMA = StructType([StructField("track_id", StringType())])
 
 
 def count_batch(rows: DataFrame, batch_id: int, store: str) -> None:
@@ -32,10 +34,13 @@ def count_batch(rows: DataFrame, batch_id: int, store: str) -> None:
         return
     order = F.struct(F.col("landed_at"), F.col("index"))
     new = first_by_key(rows, ["track_id"], ["genre"], order)
-    seen = [f"{graph_store.table_dir(store, SEEN)}/{v}" for v in graph_store.versions(spark, store, SEEN)
-            if graph_store.version_tag(v) in finished]
-    if seen:
-        new = new.join(spark.read.schema("track_id string").parquet(*seen), "track_id", "left_anti")
+    stored = graph_store.versions(spark, store, SEEN)
+    counted = [v for v in stored if graph_store.version_tag(v) in finished]
+    if counted == stored[:len(counted)]:
+        seen = graph_store.appended_paths(spark, store, SEEN, counted)
+    else:  # a batch that never finished left its tracks behind
+        seen = [f"{graph_store.table_dir(store, SEEN)}/{v}" for v in counted]
+    new = new.join(graph_store.read_appended(spark, seen, SEEN_SCHEMA), "track_id", "left_anti")
     if tag not in graph_store.finished_tags(spark, store, SEEN):
         graph_store.write_table(new.select("track_id"), store, SEEN, tag)
     counts = new.select(F.explode(parse_genres_legacy("genre")).alias("genre")).groupBy(
@@ -44,6 +49,8 @@ def count_batch(rows: DataFrame, batch_id: int, store: str) -> None:
         counts = graph_store.read_table(spark, store, TOTALS).unionByName(counts).groupBy("genre").agg(
             F.sum("total_songs").alias("total_songs"))
     graph_store.write_table(counts, store, TOTALS, tag)
+    if len(counted) == len(stored):
+        graph_store.join_versions(spark, store, SEEN, SEEN_SCHEMA)
 
 
 def run_genre_totals(spark: SparkSession, landing_dir: str, store: str, checkpoint: str,

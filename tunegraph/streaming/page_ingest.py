@@ -23,11 +23,11 @@ ROWS = "flat_rows"
 
 def _all_versions(spark: SparkSession, store: str, name: str, schema: StructType) -> DataFrame:
     """Rows of all finished versions, each with the number of its batch."""
-    schema = StructType([*schema.fields, StructField("batch", IntegerType())])
-    paths = [f"{graph_store.table_dir(store, name)}/{v}" for v in graph_store.versions(spark, store, name)]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+    return graph_store.read_appended(spark, graph_store.appended_paths(spark, store, name), _with_batch(schema))
+
+
+def _with_batch(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("batch", IntegerType())])
 
 
 def _landed(spark: SparkSession, store: str) -> tuple[list[str], int]:
@@ -54,6 +54,8 @@ def ingest_batch(pages: DataFrame, batch_id: int, features: DataFrame, countries
     # The folders are named by a copy of the market, so that the files keep the column itself.
     graph_store.write_table(rows.withColumns({"batch": F.lit(batch), "market": F.col("country_code")}),
                             store, ROWS, tag, partition_by="market")
+    graph_store.join_versions(spark, store, PAGES, _with_batch(PLAYLIST_PAGES_SCHEMA))
+    graph_store.join_versions(spark, store, ROWS, _with_batch(rows.schema))
 
 
 def current_rows(spark: SparkSession, features: DataFrame, countries: DataFrame, store: str) -> DataFrame:
