@@ -17,6 +17,7 @@ from tunegraph.operators import (
     analytics, approx, catalog_stats, cleaning, graph_algorithms, ingest, market_history,
     models, neighbors, pairs, quality, reports, set_similarity,
 )
+from tunegraph.plans import purge
 from tunegraph.plans import store as graph_store
 from tunegraph.plans.graph import CatalogGraph
 from tunegraph.plans.load import NODE_ORDER, load_graph, stored_graph, table_counts
@@ -290,6 +291,16 @@ def merge_backfill(spark: SparkSession, data_dir: str, since: str = "2026-04-06"
     return before.join(table_counts(spark, store), "name").select("name", "before", (F.col("rows") - F.col("before")).alias("added"), "rows")
 
 
+def purge_tracks(spark: SparkSession, data_dir: str, since: str = "2026-06-01", out_dir: str | None = None) -> DataFrame:
+    """Store the graph, then delete the tracks without a row landed since a day (UTC); rows of each table before and after."""
+    store = out_dir or new_work_dir(spark, "purged-graph")
+    g = catalog_graph(spark, data_dir)
+    before = stored(load_graph(g, store).toDF("name", "before"), "counts-before")
+    recent = g.rows.where(F.col("landed_at") >= F.lit(datetime.fromisoformat(since).replace(tzinfo=UTC)))
+    purge.purge_tracks(spark, store, g.tracks.join(recent, "track_id", "left_anti"))
+    return before.join(table_counts(spark, store), "name").select("name", "before", (F.col("before") - F.col("rows")).alias("removed"), "rows")
+
+
 def result_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None, top: int | None = None) -> DataFrame:
     """All result tables in reading order, each stored sorted; only the first ``top`` rows of each if given."""
     out_dir = out_dir or new_work_dir(spark, "reports")

@@ -234,3 +234,33 @@ SELECT name, b.rows AS before, a.rows - b.rows AS added, a.rows
 FROM ({LOAD_CATALOG_GRAPH_SQL.replace("FROM playlist_tracks", _NEWER_ROWS)}) b
 JOIN ({after_backfill(LOAD_CATALOG_GRAPH_SQL)}) a USING (name)
 """
+
+_PURGED = GRAPH_WITH + """,
+kept AS (SELECT DISTINCT track_id FROM playlist_tracks WHERE landed_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00'),
+left_tracks AS (SELECT * FROM tracks WHERE track_id IN (FROM kept)),
+left_added AS (SELECT * FROM added_to WHERE track_id IN (FROM kept)),
+left_types AS (SELECT * FROM is_type WHERE track_id IN (FROM kept)),
+left_albums AS (SELECT * FROM albums WHERE album_id IN (SELECT album_id FROM left_tracks)),
+left_reach AS (SELECT DISTINCT country_code, track_id FROM left_added JOIN popular_in USING (playlist_id))
+"""
+
+# Row counts of the fifteen tables once tracks without a row since June are deleted.
+PURGE_TRACKS_SQL = f"""
+SELECT name, b.rows AS before, b.rows - a.rows AS removed, a.rows FROM ({LOAD_CATALOG_GRAPH_SQL}) b JOIN ({_PURGED}
+  SELECT 'node_playlists' AS name, count(DISTINCT playlist_id) AS rows FROM left_added
+  UNION ALL SELECT 'node_tracks', count(*) FROM left_tracks
+  UNION ALL SELECT 'node_artists', count(DISTINCT artist_id) FROM left_tracks
+  UNION ALL SELECT 'node_albums', count(*) FROM left_albums
+  UNION ALL SELECT 'node_countries', count(*) FROM countries
+  UNION ALL SELECT 'node_genres', count(DISTINCT genre_name) FROM left_types
+  UNION ALL SELECT 'edge_performs', count(artist_id) FROM left_tracks
+  UNION ALL SELECT 'edge_creates', count(*) FROM left_albums WHERE artist_id IN (SELECT artist_id FROM left_tracks)
+  UNION ALL SELECT 'edge_contains', count(album_id) FROM left_tracks
+  UNION ALL SELECT 'edge_added_to', count(*) FROM left_added
+  UNION ALL SELECT 'edge_popular_in', count(DISTINCT playlist_id) FROM left_added
+  UNION ALL SELECT 'edge_is_type', count(*) FROM left_types
+  UNION ALL SELECT 'edge_country_tracks', count(*) FROM left_reach
+  UNION ALL SELECT 'edge_artist_playlists', count(DISTINCT (artist_id, playlist_id)) FROM left_tracks JOIN left_added USING (track_id) WHERE artist_id IS NOT NULL
+  UNION ALL SELECT 'edge_country_genre', count(DISTINCT (country_code, genre_name)) FROM left_reach JOIN left_types USING (track_id)
+) a USING (name)
+"""
