@@ -12,6 +12,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tunegraph.operators import (
     analytics, approx, catalog_stats, cleaning, graph_algorithms, ingest, market_history,
@@ -329,8 +330,8 @@ def read_stored_table(spark: SparkSession, store: str, name: str) -> DataFrame:
 
 def market_batch_summary(spark: SparkSession, path: str) -> DataFrame:
     """Rows and distinct batches stored under each market code of a partitioned folder."""
-    stored = spark.read.parquet(path)
-    return stored.groupBy("country_code").agg(
+    rows = landing.read_by_market(spark, path, StructType([StructField(c, StringType()) for c in ("batch_id", "country_code")]))
+    return rows.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("batch_id").alias("batches"))
 
 
@@ -440,5 +441,10 @@ def artist_playlist_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_algorithms.artist_playlist_components(catalog_graph(spark, data_dir).artist_playlists)
 
 
+def artist_paths(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+    """How every artist is joined to one artist by tracks on which artists are credited together."""
+    return graph_algorithms.artist_paths(pairs.artist_collaborations(tables.playlist_pages(spark, data_dir)), start)
+
+
 def track_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_algorithms.track_rank(catalog_graph(spark, data_dir).added_to)

@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunegraph.session import checkpoint_dir, stored
+from tunegraph.session import checkpoint_dir, new_work_dir, stored
 
 ARTIST_PREFIX = "a:"
 PLAYLIST_PREFIX = "p:"
@@ -101,6 +101,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5,
     deg = links.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("deg")).checkpoint()
     totals = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("ends")).first()
     n, ends = totals["n"], totals["ends"]
+    if not n:
+        return deg.select("vertex", F.lit(None).cast("double").alias("rank"))
     base = (1.0 - damping) / n
     ranks = deg.select(
         "vertex", (F.lit(base) + F.lit(damping) * F.col("deg") / F.lit(float(ends))).alias("rank"), "deg",
@@ -137,3 +139,33 @@ def track_rank(added_to: DataFrame, damping: float = 0.85) -> DataFrame:
     ranks = pagerank(edges, damping=damping)
     return ranks.filter(F.col("vertex").startswith(TRACK_PREFIX)).select(
         F.expr(f"substring(vertex, {len(TRACK_PREFIX) + 1})").alias("track_id"), "rank")
+
+
+def artist_paths(links: DataFrame, start: str | None = None) -> DataFrame:
+    """(artist_id, steps, previous) for every artist that a chain of links (artist_a, artist_b) joins to ``start``.
+
+    By default ``start`` is the artist with the most links, ties by the smaller id. steps: links on a shortest chain;
+    previous: the artist before on such a chain, the smallest id if there are several, null for ``start``.
+
+    Artists are found step by step. The next ones border on the last ones only, so each step looks at the links of
+    those and at the two steps before, not at all artists found so far.
+    """
+    spark = links.sparkSession
+    both = stored(links.select(F.col("artist_a").alias("src"), F.col("artist_b").alias("dst")).union(
+        links.select("artist_b", "artist_a")).distinct(), "artist-links")
+    if start is None:
+        most = both.groupBy("src").count().orderBy(F.desc("count"), "src").first()
+        start = most["src"] if most else None
+    schema = "artist_id string, steps int, previous string"
+    first = both.where(F.col("src") == F.lit(start)).select("src", F.lit(0), F.lit(None).cast("string")).limit(1)
+    folder = new_work_dir(spark, "artist-paths")
+    before, last = spark.createDataFrame([], schema), first.toDF("artist_id", "steps", "previous")
+    for step in count(1):
+        last.write.parquet(f"{folder}/{step}")
+        last = spark.read.schema(schema).parquet(f"{folder}/{step}")
+        if last.isEmpty():
+            return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+        known = before.union(last).select(F.col("artist_id").alias("dst"))
+        near = both.join(last.select(F.col("artist_id").alias("src")), "src").join(known, "dst", "left_anti")
+        before, last = last, near.groupBy(F.col("dst").alias("artist_id")).agg(F.min("src").alias("previous")).select(
+            "artist_id", F.lit(step).alias("steps"), "previous")
