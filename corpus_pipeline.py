@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     sized = stored(docs.select(key.alias("id"), "source", word_count("text").alias("size")), "document-sizes")
-    taken = with_copies(packed(docs, id=key, source="source"), mixing_plan(sized)).where("copies > 0")
+    taken = with_copies(packed(docs, id=key, source="source", size=word_count("text")), mixing_plan(sized)).where("copies > 0")
     return unpacked(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), docs.columns)
 
 
