@@ -91,14 +91,15 @@ def phrase_cost(known: str) -> float:
 
 
 def closest_languages(text: str, automata: list[tuple[str, dict, float]]) -> list[tuple[float, str]]:
-    """(cost of all phrases, language), least first. The likeliest language by the text's first piece is read
-    first, so that the others can stop early; the winner always reads the whole text."""
+    """(cost of all phrases, language), least first. The likeliest languages by the text's first piece are read
+    first, so that those which can no longer be among the best two stop early. The best two always read the whole text."""
     order = sorted((phrases(text[:PIECE], start) * cost, lang, i) for i, (lang, start, cost) in enumerate(automata))
-    least, found = float("inf"), []
+    second, found = float("inf"), []
     for _, lang, i in order:
         _, start, cost = automata[i]
-        found.append((phrases(text, start, least / cost) * cost, lang))
-        least = min(least, found[-1][0])
+        found.append((phrases(text, start, second / cost) * cost, lang))
+        if len(found) > 1:
+            second = sorted(found)[1][0]
     return sorted(found)
 
 
