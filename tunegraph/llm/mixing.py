@@ -1,8 +1,10 @@
 """Mix documents so that each source fills a target number of words.
 
 A source's target may be more or less than it holds. Whole copies of all its documents come first;
-what is left is drawn by Pareto order sampling: documents are ranked by random odds divided by the
-odds of inclusion, and the lowest ranks are taken until the words suffice. The random numbers are
+what is left is drawn by Pareto order sampling with unequal odds: a document's odds grow with the square
+root of its length, since long texts hold more connected language and short ones must stay in the mix.
+Documents whose odds reach certainty get a whole copy. The others are ranked by random odds divided by
+the odds of inclusion, and the lowest ranks are taken until the words suffice. The random numbers are
 hashes of the ids, so reruns agree.
 
 No source is sorted as a whole. Ranks fall into `RANK_BUCKETS` buckets whose sizes are summed first,
@@ -22,6 +24,7 @@ WEIGHTS = (5, 2, 1)
 SHARE_PERCENT = 150
 MOST_COPIES = 2
 RANK_BUCKETS = 1 << 16
+LENGTH_POWER = 0.5
 
 
 def word_count(text: Column | str) -> Column:
@@ -54,11 +57,36 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share_p
         F.least(F.col("cap").cast("double"), level * F.col("weight")), F.col("cap")).alias("target"))
 
 
-def _rank(id_col: Column | str, seed: int) -> Column:
-    """Random odds over inclusion odds; the latter come from the columns source_size and rest."""
-    u = (F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(1 << 52)) + 0.5) / (1 << 52)
-    left_out = F.col("source_size") - F.col("rest")
-    return F.try_divide(u * left_out, (1 - u) * F.col("rest"))
+def _length_weight(size: Column | str) -> Column:
+    """What the odds of inclusion are in proportion to. Lengths count in steps of doubled length, so that a source has few weights."""
+    return F.pow(F.lit(2.0), (F.length(F.bin(size)) - 1) * LENGTH_POWER)
+
+
+def _inclusion_scales(classes: DataFrame, targets: DataFrame) -> DataFrame:
+    """(source_key, scale, certain): a document is drawn with probability scale * weight; if that is 1 or more it is certain.
+
+    The scale makes the expected words of a source fill its `rest`. It is the largest of those that result if the
+    heaviest classes, none to all but one, are certain. `certain` counts the words of certain documents.
+    """
+    source = Window.partitionBy("source_key")
+    heaviest = source.orderBy(F.col("weight").desc())
+    lighter = heaviest.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (classes.where("size > 0").withColumn("source_key", F.struct("source"))
+            .join(targets.where("rest > 0").select("source_key", "rest"), "source_key")
+            .withColumn("scale", (F.col("rest") - F.sum("size").over(heaviest) + F.col("size"))
+                        / F.sum(F.col("size") * F.col("weight")).over(lighter))
+            .withColumn("scale", F.max("scale").over(source))
+            .groupBy("source_key", "scale")
+            .agg(F.sum(F.when(F.col("scale") * F.col("weight") >= 1, F.col("size")).otherwise(0)).alias("certain")))
+
+
+def _ranked(rows: DataFrame, seed: int) -> DataFrame:
+    """Add each document's probability, its random odds over its odds of inclusion, and the bucket of that rank."""
+    u = (F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 52)) + 0.5) / (1 << 52)
+    p = F.col("probability")
+    return (rows.withColumn("probability", F.col("scale") * _length_weight("size"))
+            .withColumn("rank", F.when(p < 1, u * (1 - p) / ((1 - u) * p)))
+            .withColumn("bucket", F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_BUCKETS)))
 
 
 def mixing_plan(sized: DataFrame, seed: int = 1, **shares) -> DataFrame:
@@ -67,17 +95,20 @@ def mixing_plan(sized: DataFrame, seed: int = 1, **shares) -> DataFrame:
     Rows with equal ids, null ones too, are drawn together; where ids may repeat or miss, take a struct of the id and a
     hash of the text instead. An empty table gives an empty plan.
 
-    whole: copies of each document. last_rank, last_id: the last document drawn for one copy more.
-    swapped: one document whose draw is turned round because that brings the words nearer the target.
+    whole: copies of each document. scale: its probability of one more, per unit of its length's weight.
+    last: the rank and id of the last document drawn. swapped: one document whose draw is turned round because
+    that brings the words nearer the target.
     """
-    targets = source_targets(sized, **shares)
+    sized = sized.select("id", "source", "size")
+    classes = stored(sized.groupBy("source", _length_weight("size").alias("weight")).agg(F.sum("size").alias("size")), "mix-lengths")
+    targets = source_targets(classes, **shares)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = stored(targets.select("*", whole.alias("whole"), (F.col("target") - whole * F.col("source_size")).alias("rest"))
-                     .withColumn("source_key", F.struct("source")), "mix-targets")
-    ranked = (sized.where("size > 0").withColumn("source_key", F.struct("source")).drop("source")
-              .join(targets.where("rest > 0").select("source_key", "source_size", "rest"), "source_key")
-              .withColumn("rank", _rank("id", seed))
-              .withColumn("bucket", F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_BUCKETS)))
+    targets = (targets.select("*", whole.alias("whole"), (F.col("target") - whole * F.col("source_size")).alias("rest"))
+               .withColumn("source_key", F.struct("source")))
+    targets = stored(targets.join(_inclusion_scales(classes, targets), "source_key", "left")
+                     .withColumn("rest", F.col("rest") - F.coalesce("certain", F.lit(0))), "mix-targets")
+    ranked = _ranked(sized.where("size > 0").withColumn("source_key", F.struct("source")).drop("source")
+                     .join(targets.where("rest > 0").select("source_key", "scale", "rest"), "source_key"), seed).where("probability < 1")
     filled = (ranked.groupBy("source_key", "rest", "bucket").agg(F.sum("size").alias("words"))
               .withColumn("before", F.sum("words").over(Window.partitionBy("source_key").orderBy("bucket")) - F.col("words"))
               .where("before <= rest and rest < before + words").select("source_key", "bucket", "before"))
@@ -95,15 +126,19 @@ def mixing_plan(sized: DataFrame, seed: int = 1, **shares) -> DataFrame:
     swap = (drawn.join(missing, "source_key").where((F.col("drawn") == (F.col("missing") < 0)) & (off < F.abs("missing")))
             .groupBy("source_key").agg(F.min(F.struct(off.alias("off"), "rank", "id"))["id"].alias("swapped")))
     return stored(targets.join(last, "source_key", "left").join(swap, "source_key", "left").select(
-        "source_key", "source_size", "target", "whole", "rest", "last", "edge", "swapped"), "mix-plan")
+        "source_key", "source_size", "target", "whole", "scale", "last", "edge", "swapped"), "mix-plan")
 
 
 def with_copies(sized: DataFrame, plan: DataFrame, seed: int = 1) -> DataFrame:
-    """(id, source, ...) rows with source_size, target and copies: how often the mix takes the document."""
-    ranked = (sized.withColumn("source_key", F.struct("source")).join(plan, "source_key", "left")
-              .withColumn("rank", _rank("id", seed))
-              .withColumn("bucket", F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_BUCKETS)))
-    drawn = (F.col("rest") > 0) & ((F.col("bucket") < F.col("edge")) | F.coalesce(F.struct("rank", "id") <= F.col("last"), F.lit(False)))
-    more = F.coalesce(drawn, F.lit(False)) != (F.col("id").eqNullSafe(F.col("swapped")) & F.col("swapped").isNotNull())
-    return ranked.withColumn("copies", (F.coalesce("whole", F.lit(0)) + more.cast("int")).cast("int")).drop(
-        "source_key", "whole", "rest", "last", "edge", "swapped", "rank", "bucket")
+    """(id, source, size, ...) rows with source_size, target and copies: how often the mix takes the document.
+
+    Other columns stay as they are, whatever their names; earlier columns named like the new ones are replaced.
+    """
+    new = ["source_size", "target", "copies"]
+    rows = sized.select(F.struct(*[f"`{c}`" for c in sized.columns if c not in new]).alias("row"), "id", "size",
+                        F.struct("source").alias("source_key"))
+    ranked = _ranked(rows.join(plan, "source_key", "left"), seed)
+    drawn = F.coalesce((F.col("bucket") < F.col("edge")) | (F.struct("rank", "id") <= F.col("last")), F.lit(False))
+    turned = F.col("id").eqNullSafe(F.col("swapped")) & F.col("swapped").isNotNull()
+    more = F.coalesce(F.col("probability") >= 1, F.lit(False)) | ((F.col("size") > 0) & (drawn != turned))
+    return ranked.withColumn("copies", (F.coalesce("whole", F.lit(0)) + more.cast("int")).cast("int")).select("row.*", *new)
