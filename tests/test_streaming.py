@@ -118,13 +118,26 @@ def test_page_batch_that_failed_half_way_is_made_up_for(spark, odd_dir, monkeypa
     pages, parts, features, countries = _page_tables(spark, odd_dir)
     page_ingest.ingest_batch(parts[0], 0, features, countries, store)
     with monkeypatch.context() as broken:
-        broken.setattr(ingest, "build_flat_rows", lambda *_: 1 / 0)
+        broken.setattr(page_ingest, "_fetches", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             page_ingest.ingest_batch(parts[1], 1, features, countries, store)
-    # Its pages have landed, its rows have not: readers still see the batch before it.
+    assert len(graph_store.versions(spark, store, page_ingest.ROWS)) == 2
+    # Its rows are stored, but not what makes them count: readers still see the batch before it.
     assert _same_rows(page_ingest.current_rows(spark, features, countries, store),
                       ingest.build_flat_rows(parts[0], features, countries))
     page_ingest.ingest_batch(parts[2], 2, features, countries, store)
     page_ingest.ingest_batch(parts[1], 1, features, countries, store)
     assert _same_rows(page_ingest.current_rows(spark, features, countries, store),
                       ingest.build_flat_rows(pages, features, countries))
+
+
+def test_page_batch_stores_nothing_of_earlier_batches(spark, odd_dir):
+    store = os.path.join(tempfile.mkdtemp(prefix="pages-"), "store")
+    pages, parts, features, countries = _page_tables(spark, odd_dir)
+    for i, part in enumerate([*parts, parts[0]]):
+        page_ingest.ingest_batch(part, i, features, countries, store)
+        path = os.path.join(store, page_ingest.ROWS, graph_store.versions(spark, store, page_ingest.ROWS)[-1])
+        assert spark.read.parquet(path).count() == ingest.page_rows(part, features, countries).count()
+    # The last batch brought old fetches again.
+    assert _same_rows(page_ingest.current_rows(spark, features, countries, store),
+                      ingest.build_flat_rows(pages, features, countries))

@@ -98,8 +98,8 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     return pages.groupBy("country_code", "playlist_id", "page").agg(latest.alias("p")).select("p.*")
 
 
-def tag_items(pages: DataFrame, features: DataFrame, countries: DataFrame) -> DataFrame:
-    """Every item of the latest pages with its flat-row columns and a drop reason (null = kept)."""
+def _typed_items(pages: DataFrame, features: DataFrame, countries: DataFrame) -> DataFrame:
+    """Every item of the latest pages with its own columns, and why it alone can't be a row (null = it can)."""
     items = _exploded_items(latest_pages(pages)).select(
         "playlist_id", "playlist_name", "country_code", "page",
         (F.col("page") * PAGE_SIZE + F.col("item_pos")).cast("int").alias("item_pos"),
@@ -108,22 +108,30 @@ def tag_items(pages: DataFrame, features: DataFrame, countries: DataFrame) -> Da
     )
     feats = latest_features(features).drop("fetched_at").withColumn("_has_features", F.lit(True))
     names = countries.select("country_code", "country").withColumn("_known", F.lit(True))
-    joined = items.join(feats, "track_id", "left").join(names, "country_code", "left")
-    usable = (~F.col("_no_track")) & F.col("track_id").isNotNull() & F.col("_has_features").isNotNull() \
-        & F.col("_known").isNotNull()
-    floors = (
-        joined.filter(usable).groupBy("country_code", "playlist_id")
-        .agg(F.min("tempo").alias("min_tempo"))
-    )
-    with_floor = joined.join(floors, ["country_code", "playlist_id"], "left")
     reason = (
         F.when(F.col("_no_track") | F.col("track_id").isNull(), F.lit(DROP_NULL_TRACK))
         .when(F.col("_has_features").isNull(), F.lit(DROP_NO_FEATURES))
         .when(F.col("_known").isNull(), F.lit(DROP_UNKNOWN_MARKET))
-        .when(F.col("min_tempo").isNull(), F.lit(DROP_NULL_MINIMUM))
     )
-    return with_floor.withColumn("norm_tempo", relative_tempo(F.col("tempo"), F.col("min_tempo"))) \
-        .withColumn("drop_reason", reason)
+    return items.join(feats, "track_id", "left").join(names, "country_code", "left").withColumn("drop_reason", reason)
+
+
+def page_rows(pages: DataFrame, features: DataFrame, countries: DataFrame) -> DataFrame:
+    """The rows that the latest pages give by themselves: with their page, without the tempo relative to other pages."""
+    return _typed_items(pages, features, countries).filter(F.col("drop_reason").isNull()).select(
+        "page", *[c for c in FLAT_ROW_COLUMNS if c != "norm_tempo"])
+
+
+def tag_items(pages: DataFrame, features: DataFrame, countries: DataFrame) -> DataFrame:
+    """Every item of the latest pages with its flat-row columns and a drop reason (null = kept)."""
+    items = _typed_items(pages, features, countries)
+    floors = (
+        items.filter(F.col("drop_reason").isNull()).groupBy("country_code", "playlist_id")
+        .agg(F.min("tempo").alias("min_tempo"))
+    )
+    reason = F.coalesce("drop_reason", F.when(F.col("min_tempo").isNull(), F.lit(DROP_NULL_MINIMUM)))
+    return items.join(floors, ["country_code", "playlist_id"], "left").withColumns({
+        "norm_tempo": relative_tempo(F.col("tempo"), F.col("min_tempo")), "drop_reason": reason})
 
 
 def build_flat_rows(pages: DataFrame, features: DataFrame, countries: DataFrame) -> DataFrame:

@@ -1,72 +1,78 @@
 """Continuous ingest of landed playlist pages into typed playlist-track rows.
 
-Pages arrive as a file stream in fetch order, and every micro-batch adds its pages to the store.
-Tempo is normalized per market playlist, so a page that changes a playlist's slowest track changes
-the rows of its other pages too. A micro-batch therefore derives all rows of the playlists it
-touches with the batch ingest plan, and of no others. The current rows of a playlist are those
-derived since its last page arrived. All versions together are the state, so none may be expired.
+Pages arrive as a file stream. A micro-batch reads its own pages only, however much was ingested before.
+It adds their rows to the store, and then one short line per page: when it was fetched, and its slowest track.
+
+What depends on other pages is settled on reading, from these lines: which fetch of a page is the latest,
+and the slowest track of the whole market playlist, to which tempo is relative. Rows of a batch count only
+once its lines are stored, so a batch that failed half way is not seen, and one that is repeated adds nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tunegraph.operators import ingest
+from tunegraph.operators.cleaning import relative_tempo
 from tunegraph.plans import store as graph_store
 from tunegraph.schemas import PLAYLIST_PAGES_SCHEMA
 
-PAGES = "landed_pages"
-ROWS = "flat_rows"
+FETCHES = "page_fetches"
+ROWS = "page_rows"
+_PAGE = ["country_code", "playlist_id", "page"]
+_FETCHES_SCHEMA = StructType([PLAYLIST_PAGES_SCHEMA[c] for c in (*_PAGE, "fetched_at")]).add("min_tempo", "double").add("batch", "string")
 
 
-def _all_versions(spark: SparkSession, store: str, name: str, schema: StructType) -> DataFrame:
-    """Rows of all finished versions, each with the number of its batch."""
-    return graph_store.read_appended(spark, graph_store.appended_paths(spark, store, name), _with_batch(schema))
+def _rows_schema(spark: SparkSession, features: DataFrame, countries: DataFrame) -> StructType:
+    no_pages = spark.createDataFrame([], PLAYLIST_PAGES_SCHEMA)
+    return ingest.page_rows(no_pages, features, countries).schema.add("batch", "string")
 
 
-def _with_batch(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField("batch", IntegerType())])
+def _stored(spark: SparkSession, store: str, name: str, schema: StructType) -> DataFrame:
+    return graph_store.read_appended(spark, graph_store.appended_paths(spark, store, name), schema)
 
 
-def _landed(spark: SparkSession, store: str) -> tuple[list[str], int]:
-    """Tags of all landed batches in order, and the number of the last one whose rows are stored."""
-    landed = [graph_store.version_tag(v) for v in graph_store.versions(spark, store, PAGES)]
-    return landed, max(map(landed.index, graph_store.finished_tags(spark, store, ROWS)), default=-1)
+def _fetches(pages: DataFrame, rows: DataFrame) -> DataFrame:
+    """(country_code, playlist_id, page, fetched_at, min_tempo) of each page; pages without rows have no tempo."""
+    return (pages.select(*_PAGE, "fetched_at", F.lit(None).cast("double").alias("tempo"))
+            .unionByName(rows.select(*_PAGE, "tempo"), allowMissingColumns=True)
+            .groupBy(*_PAGE).agg(F.max("fetched_at").alias("fetched_at"), F.min("tempo").alias("min_tempo"))
+            .where(F.col("fetched_at").isNotNull()))
 
 
 def ingest_batch(pages: DataFrame, batch_id: int, features: DataFrame, countries: DataFrame,
                  store: str) -> None:
     spark = pages.sparkSession
     tag = graph_store.batch_tag(spark, batch_id)
-    landed, done = _landed(spark, store)
-    if tag not in landed:
-        graph_store.write_table(pages.withColumn("batch", F.lit(len(landed))), store, PAGES, tag)
-        landed.append(tag)
-    batch = landed.index(tag)
-    if batch <= done:
+    if tag in graph_store.finished_tags(spark, store, FETCHES):
         return
-    known = _all_versions(spark, store, PAGES, PLAYLIST_PAGES_SCHEMA)
-    # Also those of earlier batches that failed after their pages had landed.
-    touched = known.where(F.col("batch") > done).select("playlist_id").distinct()
-    rows = ingest.build_flat_rows(known.drop("batch").join(touched, "playlist_id", "left_semi"), features, countries)
-    # The folders are named by a copy of the market, so that the files keep the column itself.
-    graph_store.write_table(rows.withColumns({"batch": F.lit(batch), "market": F.col("country_code")}),
-                            store, ROWS, tag, partition_by="market")
-    graph_store.join_versions(spark, store, PAGES, _with_batch(PLAYLIST_PAGES_SCHEMA))
-    graph_store.join_versions(spark, store, ROWS, _with_batch(rows.schema))
+    schema = _rows_schema(spark, features, countries)
+    written = [v for v in graph_store.versions(spark, store, ROWS) if graph_store.version_tag(v) == tag]
+    if written:
+        path = f"{graph_store.table_dir(store, ROWS)}/{written[0]}"
+    else:
+        rows = ingest.page_rows(pages, features, countries)
+        # The folders are named by a copy of the market, so that the files keep the column itself.
+        path = graph_store.write_table(rows.withColumns({"batch": F.lit(tag), "market": F.col("country_code")}),
+                                       store, ROWS, tag, partition_by="market")
+    fetches = _fetches(pages, graph_store.read_appended(spark, [path], schema))
+    graph_store.write_table(fetches.withColumn("batch", F.lit(tag)), store, FETCHES, tag)
+    graph_store.join_versions(spark, store, ROWS, schema)
+    graph_store.join_versions(spark, store, FETCHES, _FETCHES_SCHEMA)
 
 
 def current_rows(spark: SparkSession, features: DataFrame, countries: DataFrame, store: str) -> DataFrame:
     """Rows of all pages ingested so far (columns as the batch ingest)."""
-    no_pages = spark.createDataFrame([], PLAYLIST_PAGES_SCHEMA)
-    schema = ingest.build_flat_rows(no_pages, features, countries).schema
-    _, done = _landed(spark, store)
-    last_page = (_all_versions(spark, store, PAGES, PLAYLIST_PAGES_SCHEMA).where(F.col("batch") <= done)
-                 .groupBy("playlist_id").agg(F.max("batch").alias("touched")))
-    return (_all_versions(spark, store, ROWS, schema).join(last_page, "playlist_id")
-            .where(F.col("batch") >= F.col("touched")).select(*ingest.FLAT_ROW_COLUMNS))
+    latest = F.max_by(F.struct("batch", "min_tempo"), F.struct("fetched_at", "batch"))
+    pages = (_stored(spark, store, FETCHES, _FETCHES_SCHEMA).groupBy(*_PAGE).agg(latest.alias("latest"))
+             .select("country_code", "playlist_id", F.struct("page", "latest.batch").alias("fetch"),
+                     F.min("latest.min_tempo").over(Window.partitionBy("country_code", "playlist_id")).alias("min_tempo"))
+             .where(F.col("min_tempo").isNotNull()))
+    rows = _stored(spark, store, ROWS, _rows_schema(spark, features, countries)).withColumn("fetch", F.struct("page", "batch"))
+    return (rows.join(pages, ["country_code", "playlist_id", "fetch"])
+            .withColumn("norm_tempo", relative_tempo(F.col("tempo"), F.col("min_tempo"))).select(*ingest.FLAT_ROW_COLUMNS))
 
 
 def run_page_ingest(spark: SparkSession, landing_dir: str, features: DataFrame, countries: DataFrame,
