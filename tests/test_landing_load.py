@@ -39,6 +39,19 @@ def test_csv_keeps_quotes_commas_and_spaces(spark, tmp_path):
     assert back["index"] == 7
 
 
+def test_large_tasks_write_several_files(spark, odd_dir, tmp_path, monkeypatch):
+    """Landed files can't be split, so one task's rows must not end in one file; compressed ones read back the same."""
+    from tunegraph.schemas import RAW_TEXT_COLUMNS
+    from tunegraph.sources import tables
+    monkeypatch.setattr(landing, "ROWS_PER_FILE", 5000)
+    csv, json_lines = tmp_path / "csv", tmp_path / "json"
+    landing.write_landed_csv(tables.playlist_tracks(spark, odd_dir).coalesce(1), str(csv), compression="gzip")
+    assert len(list(csv.glob("part-*.csv.gz"))) == 3
+    landing.convert_csv_to_json(spark, str(csv), str(json_lines), compression="gzip")
+    assert list(json_lines.glob("part-*.json.gz"))
+    assert_matches_sql(landing.read_json_text(spark, str(json_lines), sorted(RAW_TEXT_COLUMNS + ["index"])), odd_dir, CONVERT_CSV_TO_JSON_SQL)
+
+
 def test_csv_to_json_lines(spark, odd_dir, tmp_path):
     from tunegraph.schemas import RAW_TEXT_COLUMNS
     from tunegraph.sources import tables

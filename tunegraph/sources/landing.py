@@ -26,11 +26,14 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "multiLine": "true",  # quoted text may hold line breaks
 }
+# Such a file can't be split for reading, so a task that writes many rows writes several files.
+ROWS_PER_FILE = 200_000
 
 
-def write_landed_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
-    """Write the text columns and ``index`` of collected rows as headered CSV files."""
-    rows.select(*RAW_TEXT_COLUMNS, "index").write.mode(mode).options(**CSV_OPTIONS).csv(path)
+def write_landed_csv(rows: DataFrame, path: str, mode: str = "error", compression: str = "none") -> None:
+    """Write the text columns and ``index`` of collected rows as headered CSV files of at most ``ROWS_PER_FILE`` rows."""
+    rows.select(*RAW_TEXT_COLUMNS, "index").write.mode(mode).options(
+        **CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE, compression=compression).csv(path)
 
 
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -43,14 +46,16 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in RAW_TEXT_COLUMNS], "index")
 
 
-def convert_csv_to_json(spark: SparkSession, csv_path: str, json_path: str) -> None:
+def convert_csv_to_json(spark: SparkSession, csv_path: str, json_path: str, compression: str = "none") -> None:
     """Landed CSV to JSON Lines: every value text, keys in code-point order, empties kept.
 
-    One object per CSV row; non-ASCII text is written as is.
+    One object per CSV row; non-ASCII text is written as is. Each row repeats all keys, so that ``gzip`` takes
+    a small part of the space; compressed files can't be split and hold at most ``ROWS_PER_FILE`` rows.
     """
     text = read_landed_csv(spark, csv_path).withColumn("index", F.col("index").cast("string"))
     keys = sorted(text.columns)
-    text.select(*keys).write.mode("error").option("ignoreNullFields", "false").json(json_path)
+    text.select(*keys).write.mode("error").options(
+        ignoreNullFields="false", maxRecordsPerFile=ROWS_PER_FILE, compression=compression).json(json_path)
 
 
 def read_json_text(spark: SparkSession, path: str, columns: list[str], arrays: bool = False) -> DataFrame:
