@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 
-from tunegraph.operators.neighbors import NEIGHBOR_FEATURES, nearest_tracks
+from tunegraph.operators.neighbors import NEIGHBOR_FEATURES, _cells, nearest_tracks
 
 SCHEMA = "track_id string, " + ", ".join(f"{f} double" for f in NEIGHBOR_FEATURES)
 
@@ -58,3 +59,13 @@ def test_fewer_tracks_than_k(spark):
     rows = [("A", *[0.1] * 7), ("B", *[0.2] * 7), ("C", None, *[0.3] * 6)]
     got = nearest_tracks(spark.createDataFrame(rows, SCHEMA), k=5).collect()
     assert sorted((r.track_id, r.rank, r.neighbor_id) for r in got) == [("A", 1, "B"), ("B", 1, "A")]
+
+
+def test_cells_part_a_crowd_of_equal_values():
+    """Made-up points that differ in the last feature only, a third of them hardly: no cell holds much more than its share."""
+    rng = np.random.default_rng(3)
+    points = np.zeros((4096, 7))
+    points[1365:, 6] = rng.random(2731)
+    points[:1365, 6] = rng.random(1365) * 1e-6
+    _, sizes = np.unique(_cells(points, 64, list(range(7)))(points), return_counts=True)
+    assert sizes.sum() == 4096 and sizes.max() <= 64
