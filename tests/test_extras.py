@@ -170,6 +170,17 @@ def test_track_rank_matches_dense_solution(spark, odd_dir):
         assert got.loc[t, "rank"] == pytest.approx(rank[pos[("t", t)]], rel=1e-3)
 
 
+def test_ranks_settle_in_few_rounds(spark, monkeypatch):
+    """Made-up path of 60 vertices: plain rounds shrink the error by 0.85 each and need over 40."""
+    from tunegraph.operators import graph_algorithms
+    rounds, write = [], graph_algorithms.stored
+    monkeypatch.setattr(graph_algorithms, "stored", lambda df, purpose: rounds.append(purpose) or write(df, purpose))
+    edges = spark.createDataFrame([(f"v{i:02d}", f"v{i + 1:02d}") for i in range(59)], "u string, v string")
+    ranks = graph_algorithms.pagerank(edges, rel_tol=1e-6)
+    assert sum(r["rank"] for r in ranks.collect()) == pytest.approx(1.0, rel=1e-5)
+    assert 4 < rounds.count("ranks") <= 33
+
+
 def test_partition_summary_needs_no_installed_package(tmp_path):
     import os
     import subprocess
