@@ -62,6 +62,19 @@ def test_stream_continues_a_loaded_graph(spark, odd_dir):
         assert found.exceptAll(expected).union(expected.exceptAll(found)).isEmpty(), name
 
 
+def test_what_a_batch_adds_is_found_once(spark, odd_dir, tmp_path):
+    """The added rows are stored by themselves, and later tables of the batch read those."""
+    store, rows = str(tmp_path), tables.playlist_tracks(spark, odd_dir)
+    cut = rows.approxQuantile("index", [0.5], 0.0)[0]
+    graph_upsert.upsert_batch(rows.filter(F.col("index") <= cut), 0, store)
+    names = ("edge_added_to", "edge_country_tracks", "node_albums")
+    before = {name: graph_store.read_table(spark, store, name) for name in names}
+    graph_upsert.upsert_batch(rows.filter(F.col("index") > cut), 1, store)
+    for name in names:
+        added = graph_store.read_table(spark, store, f"added_{name}")
+        assert not added.isEmpty() and _same_rows(graph_store.read_table(spark, store, name), before[name].unionByName(added)), name
+
+
 def test_fresh_checkpoint_on_a_used_store_loses_nothing(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="fresh-")
     rows = tables.playlist_tracks(spark, odd_dir)

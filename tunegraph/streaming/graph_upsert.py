@@ -18,17 +18,24 @@ the last load or batch that finished all tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunegraph.operators.cleaning import relative_tempo
+from tunegraph.functions.genres import parse_genres_legacy
+from tunegraph.operators.cleaning import relative_tempo, typed_expressions
+from tunegraph.operators.first_wins import first_by_key
 from tunegraph.plans import store as graph_store
 from tunegraph.plans.graph import CatalogGraph
 from tunegraph.plans.load import FLOORS, LAST_TABLE, TRACK_FIRST, table_counts
-from tunegraph.schemas import PLAYLIST_TRACKS_SCHEMA, TRACK_NODE_COLUMNS
+from tunegraph.schemas import PLAYLIST_TRACKS_SCHEMA, TRACK_NODE_COLUMNS, TYPED_COLUMNS
+
+
+# Rows of each micro-batch, as they landed.
+BATCH_ROWS = "batch_rows"
 
 
 def stream_order() -> Column:
@@ -53,130 +60,121 @@ class _BatchWriter:
             return None
         return graph_store.read_version(self.spark, self.store, name, found)
 
-    def put_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write tables that do not read each other as concurrent jobs; stored copies back."""
-        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-            futures = {name: pool.submit(self.put, name, df) for name, df in tables.items()}
-            return {name: f.result() for name, f in futures.items()}
+    def current(self, name: str) -> DataFrame:
+        """The table as this batch has written it."""
+        return graph_store.read_table(self.spark, self.store, name)
 
     def put(self, name: str, df: DataFrame) -> DataFrame:
+        """Write this batch's version of a table unless it is there already; the stored copy back."""
         done = [v for v in graph_store.versions(self.spark, self.store, name)
                 if graph_store.version_tag(v) == self.tag]
         path = f"{graph_store.table_dir(self.store, name)}/{done[-1]}" if done else \
             graph_store.write_table(df, self.store, name, self.tag)
         return self.spark.read.parquet(path)
 
+    def add(self, name: str, candidates: DataFrame, keys: list[str]) -> DataFrame:
+        """Append the rows of new keys to a table, stored rows win; the added rows back.
+
+        They are stored by themselves first, so that neither the table nor what follows from them finds them again.
+        """
+        old = self.previous(name)
+        if old is None:
+            return self.put(name, candidates)
+        added = self.put(f"added_{name}", candidates.join(old.select(*keys), keys, "left_anti"))
+        self.put(name, old.unionByName(added))
+        return added
+
+    def together(self, **steps: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """Run steps that do not read each other's tables as concurrent jobs; their results by name."""
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            futures = {name: pool.submit(step) for name, step in steps.items()}
+            return {name: f.result() for name, f in futures.items()}
+
+
+def _first_tracks(rows: DataFrame) -> DataFrame:
+    """The graph's typed first row of each track. Most rows repeat a track, so text is typed once the first rows are found."""
+    ids, place, types = ["track_name", "artist_id", "album_id", "index"], ["country_code", "playlist_id"], typed_expressions()
+    return first_by_key(rows, ["track_id"], [*ids, *TYPED_COLUMNS, "genre", *place], stream_order()).select(
+        "track_id", *ids, *[types[c].alias(c) for c in TYPED_COLUMNS], parse_genres_legacy("genre").alias("genres"), *place)
+
 
-def _add_new(old: DataFrame | None, new: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(table, added): stored rows win; rows of new keys are appended."""
+def _playlists(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Stored playlists keep name and market; every playlist appends the batch's tracks."""
     if old is None:
-        return new, new
-    added = new.join(old.select(*keys), keys, "left_anti")
-    return old.unionByName(added), added
+        return new
+    o, n = old.alias("o"), new.alias("n")
+    stored = F.col("o.playlist_id").isNotNull()
+    none = F.array().cast(T.ArrayType(T.StringType()))
+    return o.join(n, F.col("o.playlist_id") == F.col("n.playlist_id"), "full").select(
+        F.coalesce("o.playlist_id", "n.playlist_id").alias("playlist_id"),
+        *[F.when(stored, F.col(f"o.{c}")).otherwise(F.col(f"n.{c}")).alias(c) for c in ("playlist_name", "country_code")],
+        F.concat(F.coalesce("o.track_ids", none), F.coalesce("n.track_ids", none)).alias("track_ids"),
+    )
+
+
+def _merged(old: DataFrame | None, new: DataFrame, keys: list[str], value: Column) -> DataFrame:
+    """Both tables' rows, those of the same keys as one with ``value``."""
+    return new if old is None else old.unionByName(new).groupBy(*keys).agg(value)
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     """Fold one micro-batch of collected rows into the stored graph.
 
-    Tables are written level by level; the tables of one level read only the batch,
-    previous versions and tables of earlier levels, so each level is written as
-    concurrent Spark jobs.
+    The batch is stored once, so that each table reads only its own columns of it. Tables are written level by
+    level; the tables of one level read only the batch, previous versions and tables of earlier levels, so each
+    level is written as concurrent Spark jobs.
     """
-    spark = batch.sparkSession
-    rows = batch.persist()
-    try:
-        w = _BatchWriter(spark, store, batch_id)
-        if rows.isEmpty() or w.tag in w.complete:
-            return
-        g = CatalogGraph(rows, stream_order())
-        level: dict[str, DataFrame] = {}
-
-        def add_edges(name: str, candidates: DataFrame, keys: list[str]) -> DataFrame:
-            """Queue the edge table with this batch's new edges; return the new edges."""
-            table, added = _add_new(w.previous(name), candidates.distinct(), keys)
-            level[name] = table
-            return added
-
-        # -- level 1: state, nodes and memberships from the batch and previous versions
-        batch_first = g.track_first_rows
-        old_first = w.previous(TRACK_FIRST)
-        level[TRACK_FIRST] = _add_new(old_first, batch_first, ["track_id"])[0]
-        new_tracks = batch_first if old_first is None else batch_first.join(
-            old_first.select("track_id"), "track_id", "left_anti")
-
-        floors = g.tempo_floors
-        old_floors = w.previous(FLOORS)
-        if old_floors is not None:
-            floors = old_floors.unionByName(floors).groupBy("country_code", "playlist_id").agg(
-                F.min("min_tempo").alias("min_tempo"))
-        level[FLOORS] = floors
-
-        old_pl = w.previous("node_playlists")
-        new_pl = g.playlists
-        if old_pl is None:
-            level["node_playlists"] = new_pl
-        else:
-            o, n = old_pl.alias("o"), new_pl.alias("n")
-            same = F.col("o.playlist_id") == F.col("n.playlist_id")
-            level["node_playlists"] = o.join(n, same, "full").select(
-                F.coalesce("o.playlist_id", "n.playlist_id").alias("playlist_id"),
-                F.when(F.col("o.playlist_id").isNotNull(), F.col("o.playlist_name"))
-                .otherwise(F.col("n.playlist_name")).alias("playlist_name"),
-                F.when(F.col("o.playlist_id").isNotNull(), F.col("o.country_code"))
-                .otherwise(F.col("n.country_code")).alias("country_code"),
-                F.concat(F.coalesce("o.track_ids", F.array().cast(T.ArrayType(T.StringType()))),
-                         F.coalesce("n.track_ids", F.array().cast(T.ArrayType(T.StringType())))
-                         ).alias("track_ids"),
-            )
-        level["node_artists"] = _add_new(w.previous("node_artists"), g.artists, ["artist_id"])[0]
-        level["node_albums"], new_albums = _add_new(w.previous("node_albums"), g.albums, ["album_id"])
-        level["node_countries"] = _add_new(
-            w.previous("node_countries"), g.countries, ["country_code"])[0]
-        new_added = add_edges("edge_added_to", g.added_to, ["track_id", "playlist_id"])
-        stored = w.put_all(level)
-
-        # -- level 2: track nodes from the stored state; genre totals of new tracks only
-        level = {}
-        level["node_tracks"] = stored[TRACK_FIRST].join(
-            stored[FLOORS], ["country_code", "playlist_id"], "left").withColumn(
-            "norm_tempo", relative_tempo(F.col("tempo"), F.col("min_tempo"))).select(*TRACK_NODE_COLUMNS)
-        new_genres = new_tracks.select(F.explode("genres").alias("genre_name")).groupBy(
-            "genre_name").agg(F.count(F.lit(1)).alias("total_songs"))
-        old_genres = w.previous("node_genres")
-        level["node_genres"] = new_genres if old_genres is None else old_genres.unionByName(
-            new_genres).groupBy("genre_name").agg(F.sum("total_songs").alias("total_songs"))
-        # -- one-hop edges: only new nodes and new memberships add edges
-        add_edges("edge_creates", new_albums.filter(F.col("artist_id").isNotNull()).select(
-            "artist_id", "album_id"), ["artist_id", "album_id"])
-        add_edges("edge_popular_in", stored["node_playlists"].select("playlist_id", "country_code"),
-                  ["playlist_id"])
-        stored.update(w.put_all(level))
-
-        # -- level 3: edges of the new track nodes
-        level = {}
-        new_track_rows = stored["node_tracks"].join(new_tracks.select("track_id"), "track_id")
-        add_edges("edge_performs", new_track_rows.filter(
-            F.col("artist_id").isNotNull()).select("artist_id", "track_id"), ["artist_id", "track_id"])
-        add_edges("edge_contains", new_track_rows.filter(F.col("album_id").isNotNull()).select(
-            "album_id", "track_id"), ["album_id", "track_id"])
-        add_edges("edge_is_type", new_track_rows.select(
-            "track_id", F.explode("genres").alias("genre_name")), ["track_id", "genre_name"])
-        stored.update(w.put_all(level))
-
-        # -- levels 4 and 5: two-hop edges; a new path always uses a new membership or track
-        level = {}
-        new_ct = add_edges("edge_country_tracks", new_added.join(
-            stored["edge_popular_in"], "playlist_id").select("country_code", "track_id"),
-            ["country_code", "track_id"])
-        add_edges("edge_artist_playlists", new_added.join(stored["edge_performs"], "track_id").select(
-            "artist_id", "playlist_id"), ["artist_id", "playlist_id"])
-        stored.update(w.put_all(level))
-        level = {}
-        add_edges("edge_country_genre", new_ct.join(stored["edge_is_type"], "track_id").select(
-            "country_code", "genre_name"), ["country_code", "genre_name"])
-        w.put_all(level)
-    finally:
-        rows.unpersist()
+    w = _BatchWriter(batch.sparkSession, store, batch_id)
+    if w.tag in w.complete:
+        return
+    rows = w.put(BATCH_ROWS, batch)
+    if rows.isEmpty():
+        return
+    g = CatalogGraph(rows, stream_order())
+
+    # -- level 1: state, nodes and memberships from the batch and previous versions
+    level = w.together(
+        tracks=lambda: w.add(TRACK_FIRST, _first_tracks(rows), ["track_id"]),
+        playlists=lambda: w.put("node_playlists", _playlists(w.previous("node_playlists"), g.playlists)),
+        memberships=lambda: w.add("edge_added_to", g.added_to, ["track_id", "playlist_id"]),
+        floors=lambda: w.put(FLOORS, _merged(w.previous(FLOORS), g.tempo_floors, ["country_code", "playlist_id"],
+                                             F.min("min_tempo").alias("min_tempo"))),
+        albums=lambda: w.add("node_albums", g.albums, ["album_id"]),
+        artists=lambda: w.add("node_artists", g.artists, ["artist_id"]),
+        countries=lambda: w.add("node_countries", g.countries, ["country_code"]),
+    )
+    tracks, albums, memberships = level["tracks"], level["albums"], level["memberships"]
+
+    # -- level 2: track nodes from the stored state; genre totals and one-hop edges of new nodes only
+    genres = tracks.select("track_id", F.explode("genres").alias("genre_name"))
+    w.together(
+        nodes=lambda: w.put("node_tracks", w.current(TRACK_FIRST).join(
+            level["floors"], ["country_code", "playlist_id"], "left").withColumn(
+            "norm_tempo", relative_tempo(F.col("tempo"), F.col("min_tempo"))).select(*TRACK_NODE_COLUMNS)),
+        genres=lambda: w.put("node_genres", _merged(
+            w.previous("node_genres"), genres.groupBy("genre_name").agg(F.count(F.lit(1)).alias("total_songs")),
+            ["genre_name"], F.sum("total_songs").alias("total_songs"))),
+        is_type=lambda: w.add("edge_is_type", genres.distinct(), ["track_id", "genre_name"]),
+        performs=lambda: w.add("edge_performs", tracks.filter(F.col("artist_id").isNotNull()).select(
+            "artist_id", "track_id"), ["artist_id", "track_id"]),
+        contains=lambda: w.add("edge_contains", tracks.filter(F.col("album_id").isNotNull()).select(
+            "album_id", "track_id"), ["album_id", "track_id"]),
+        creates=lambda: w.add("edge_creates", albums.filter(F.col("artist_id").isNotNull()).select(
+            "artist_id", "album_id"), ["artist_id", "album_id"]),
+        popular_in=lambda: w.add("edge_popular_in", level["playlists"].select("playlist_id", "country_code"), ["playlist_id"]),
+    )
+
+    # -- levels 3 and 4: two-hop edges; a new path always uses a new membership, as a new track has no other
+    reached = w.together(
+        country_tracks=lambda: w.add("edge_country_tracks", memberships.join(
+            w.current("edge_popular_in"), "playlist_id").select("country_code", "track_id").distinct(),
+            ["country_code", "track_id"]),
+        artist_playlists=lambda: w.add("edge_artist_playlists", memberships.join(
+            w.current("edge_performs"), "track_id").select("artist_id", "playlist_id").distinct(),
+            ["artist_id", "playlist_id"]),
+    )
+    w.add("edge_country_genre", reached["country_tracks"].join(w.current("edge_is_type"), "track_id").select(
+        "country_code", "genre_name").distinct(), ["country_code", "genre_name"])
 
 
 def run_incremental_upsert(spark: SparkSession, landing_dir: str, store: str, checkpoint: str,
