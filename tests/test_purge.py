@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 
 from tests.frames import assert_matches_sql
 from tunegraph import jobs
 from tunegraph.plans import store as graph_store
 from tunegraph.plans.graph_sql import PURGE_TRACKS_SQL
-from tunegraph.plans.load import table_counts
+from tunegraph.plans.load import load_graph, table_counts
 from tunegraph.plans.purge import REMOVED, purge_tracks
 
 
@@ -28,3 +30,19 @@ def test_nothing_is_left_of_removed_tracks(spark, data_root, which, tmp_path):
         before = {r.name: r.rows for r in table_counts(spark, store).collect()}
         purge_tracks(spark, store, gone)
         assert {r.name: r.rows for r in table_counts(spark, store).collect()} == before
+
+
+def test_tables_are_purged_side_by_side(spark, data_root, tmp_path, monkeypatch):
+    """Each of these writes waits for the others to begin."""
+    store, write = str(tmp_path), graph_store.write_table
+    g = jobs.catalog_graph(spark, f"{data_root}/sf0.001")
+    load_graph(g, store)
+    begun = Barrier(3)
+
+    def write_table(df, store, name, *rest):
+        if name in ("edge_performs", "edge_contains", "node_playlists"):
+            begun.wait(timeout=60)
+        return write(df, store, name, *rest)
+
+    monkeypatch.setattr(graph_store, "write_table", write_table)
+    purge_tracks(spark, store, g.tracks.limit(5))
