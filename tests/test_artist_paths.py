@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 from tunegraph import jobs
+from tunegraph.operators import graph_algorithms
 from tunegraph.operators.graph_algorithms import artist_paths, track_rank
 
 
@@ -35,5 +36,12 @@ def test_long_chains_and_no_links(spark):
     assert artist_paths(frame.limit(0)).count() == 0 and artist_paths(frame, "nobody").count() == 0
 
 
+def test_links_dealt_over_many_tasks_count_once(spark, monkeypatch):
+    monkeypatch.setattr(graph_algorithms, "LINKS_PER_TASK", 3)
+    links = [("b", "c"), ("c", "b"), ("b", "c"), ("b", "b"), ("a", "d"), ("a", "e"), ("a", "f"), ("a", "g"), ("d", "h"), ("e", "h"), ("h", "c")]
+    frame = spark.createDataFrame(links, "artist_a string, artist_b string")
+    assert sorted(map(tuple, artist_paths(frame).collect())) == _expected(links, None)
+
+
 def test_a_graph_without_tracks_has_no_ranks(spark):
     assert track_rank(spark.createDataFrame([], "track_id string, playlist_id string")).count() == 0
