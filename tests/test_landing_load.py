@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.frames import assert_matches_sql, run_sql
 from tunegraph import jobs
@@ -52,6 +53,17 @@ def test_large_tasks_write_several_files(spark, odd_dir, tmp_path, monkeypatch):
     assert_matches_sql(landing.read_json_text(spark, str(json_lines), sorted(RAW_TEXT_COLUMNS + ["index"])), odd_dir, CONVERT_CSV_TO_JSON_SQL)
 
 
+def test_compressed_files_hold_like_rows_side_by_side(spark, tmp_path):
+    from tunegraph.schemas import LANDED_TEXT_SCHEMA
+    rows = spark.range(0, 60, 1, 1).select(*[
+        "id" if c == "index" else F.concat(F.lit(c), (F.col("id") % 3).cast("string")) for c in LANDED_TEXT_SCHEMA.fieldNames()
+    ]).toDF(*LANDED_TEXT_SCHEMA.fieldNames())
+    landing.write_landed_csv(rows, str(tmp_path / "csv"), compression="gzip")
+    back = [(r["track_id"], r["index"]) for r in landing.read_landed_csv(spark, str(tmp_path / "csv")).collect()]
+    assert [track for track, _ in back] == [f"track_id{i}" for i in range(3) for _ in range(20)]
+    assert sorted(index for _, index in back) == list(range(60))
+
+
 def test_csv_to_json_lines(spark, odd_dir, tmp_path):
     from tunegraph.schemas import RAW_TEXT_COLUMNS
     from tunegraph.sources import tables

@@ -31,7 +31,13 @@ ROWS_PER_FILE = 200_000
 
 
 def write_landed_csv(rows: DataFrame, path: str, mode: str = "error", compression: str = "none") -> None:
-    """Write the text columns and ``index`` of collected rows as headered CSV files of at most ``ROWS_PER_FILE`` rows."""
+    """Write the text columns and ``index`` of collected rows as headered CSV files of at most ``ROWS_PER_FILE`` rows.
+
+    Rows of one artist, album and track repeat most of their text. Files to be compressed hold them side by side,
+    as compression finds repeats only nearby; what is made of these files in their order gets smaller too.
+    """
+    if compression != "none":
+        rows = rows.sortWithinPartitions("artist_id", "album_id", "track_id")
     rows.select(*RAW_TEXT_COLUMNS, "index").write.mode(mode).options(
         **CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE, compression=compression).csv(path)
 
