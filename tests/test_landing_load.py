@@ -120,3 +120,20 @@ def test_questions_over_stored_graph(spark, odd_dir):
         plan = result._jdf.queryExecution().optimizedPlan().toString()
         assert "playlist_tracks" not in plan, name
         assert_matches_sql(result, odd_dir, sql)
+
+
+def test_union_of_many_batches_does_not_check_the_first_ones_again_and_again(spark, monkeypatch):
+    union, checked = landing.DataFrame.unionByName, []
+
+    def counted(left, right):
+        both = union(left, right)
+        checked.append(both._jdf.queryExecution().analyzed().collectLeaves().size())
+        return both
+
+    monkeypatch.setattr(landing.DataFrame, "unionByName", counted)
+    batches = [spark.range(i, i + 1).select("id", (-F.col("id")).alias("minus")) for i in range(17)]
+    batches[3] = batches[3].select("minus", "id")
+    rows = landing.union_batches([*batches, batches[0]])
+    assert rows.columns == ["id", "minus"]
+    assert sorted(map(tuple, rows.collect())) == sorted([(0, 0), *((i, -i) for i in range(17))])
+    assert sum(checked) <= 18 * 5  # each batch once per doubling

@@ -102,5 +102,11 @@ def read_by_market(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def union_batches(batches: list[DataFrame]) -> DataFrame:
-    """Bag union by column name: every row of every batch once per occurrence."""
-    return reduce(DataFrame.unionByName, batches)
+    """Bag union by column name: every row of every batch once per occurrence.
+
+    Spark checks a union's whole plan when it is made, so neighbours are joined in pairs, then pairs of pairs:
+    one batch after the other would check the first one as often as there are batches.
+    """
+    while len(batches) > 1:
+        batches = [reduce(DataFrame.unionByName, batches[i:i + 2]) for i in range(0, len(batches), 2)]
+    return batches[0]
